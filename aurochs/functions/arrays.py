@@ -24,7 +24,7 @@ def array_sub_left(arr) -> Column:
     arr = _col(arr)
     tail = F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0)))
     return F.when(F.size(arr) > 0,
-                  F.aggregate(tail, arr[0].cast("long"), lambda acc, x: acc - x))
+                  F.aggregate(tail, F.get(arr, 0).cast("long"), lambda acc, x: acc - x))
 
 
 def array_sub_right(arr) -> Column:

@@ -16,6 +16,9 @@ _PIECE = r"""[^ \t\r\n"'\\]++|\\.|"(?:[^"\\]++|\\.)*+"|'[^']*+'"""
 SHELL_WORD = r"(?s)(?:" + _PIECE + r")++"
 BALANCED_LINE = r"(?s)^" + _BLANK + r"*+(?:(?:" + _PIECE + r")++" + _BLANK + r"*+)*+\z"
 _QUOTED_PIECE = r"""(?s)[^"'\\]++|\\.|"(?:[^"\\]++|\\.)*+"|'[^']*+'"""
+PLAIN_FREE = r"""["'\\]"""
+SIMPLE_DOUBLE = r'''(?s)^"[^"\\]*+"\z'''
+SIMPLE_SINGLE = r"(?s)^'[^']*+'\z"
 
 
 def _col(c) -> Column:
@@ -44,7 +47,13 @@ def shell_unquote(word) -> Column:
                 .when(p.startswith("\\"), F.substring(p, F.lit(2), F.length(p) - 1))
                 .otherwise(p))
 
-    return F.array_join(F.transform(pieces, unquote), "")
+    # Fast paths: no quoting at all, or one quoted run without escapes.
+    word = _col(word)
+    inner = F.substring(word, F.lit(2), F.length(word) - 2)
+    plain = ~word.rlike(PLAIN_FREE)
+    simple = word.rlike(SIMPLE_DOUBLE) | word.rlike(SIMPLE_SINGLE)
+    return (F.when(plain, word).when(simple, inner)
+            .otherwise(F.array_join(F.transform(pieces, unquote), "")))
 
 
 def request_method(request) -> Column:

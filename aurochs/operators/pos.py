@@ -42,9 +42,15 @@ def _words_of(tagged, tag: str):
     return F.transform(F.filter(tagged, lambda x: x["tag"] == tag), lambda x: x["word"])
 
 
+def with_tags(stories: DataFrame) -> DataFrame:
+    """Add ``tagged``: the tag of every word, computed once per story."""
+    return stories.withColumn("tagged", tagged_words(stories))
+
+
 def words_by_tag(stories: DataFrame) -> DataFrame:
     """Per story, every Penn tag mapped to its words in text order."""
-    tagged = tagged_words(stories)
+    stories = with_tags(stories)
+    tagged = F.col("tagged")
     entries = F.array(*[F.struct(F.lit(t).alias("key"), _words_of(tagged, t).alias("value"))
                         for t in PENN_TAGS])
     return stories.select("path", "title", F.map_from_entries(entries).alias("tag_words"))
@@ -53,7 +59,8 @@ def words_by_tag(stories: DataFrame) -> DataFrame:
 def class_table(stories: DataFrame) -> DataFrame:
     """Title, cleaned text and the words of each class (tags starting NN, VB,
     JJ, RB), grouped by full tag in tag order, then by position."""
-    tagged = tagged_words(stories)
+    stories = with_tags(stories)
+    tagged = F.col("tagged")
     classes = [F.flatten(F.array(*[_words_of(tagged, t) for t in PENN_TAGS if t.startswith(c)])).alias(c)
                for c in CLASSES]
     return stories.select("path", "title", F.array_join("words", " ").alias("text"),

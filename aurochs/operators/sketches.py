@@ -25,11 +25,11 @@ def parse_clicks(lines: DataFrame, value: str = "value", keep=("seq",)) -> DataF
     ``(seq, ts, user, query)``; lines with fewer than seven words give nothing."""
     words = F.split(F.regexp_replace(F.col(value), r"^\s+|\s+$", ""), r"\s+")
     w = F.col("_w")
-    stamp = F.regexp_replace(F.concat_ws(" ", w[1], w[2]), ",$", "")
+    stamp = F.regexp_replace(F.concat_ws(" ", F.get(w, 1), F.get(w, 2)), ",$", "")
     ts = F.when(stamp.rlike(_CLICK_TS), from_utc_wall(stamp.try_cast("timestamp_ntz")))
     return (lines.select(*keep, words.alias("_w"))
             .where(F.size("_w") >= 7)
-            .select(*keep, ts.alias("ts"), w[4].alias("user"), w[6].alias("query")))
+            .select(*keep, ts.alias("ts"), F.get(w, 4).alias("user"), F.get(w, 6).alias("query")))
 
 
 def sample_by_key(df: DataFrame, key: str, a: int, b: int) -> DataFrame:
@@ -77,9 +77,11 @@ def loglog_estimate(registers: DataFrame) -> DataFrame:
 
 
 def dense_registers(spark, maxima: DataFrame) -> DataFrame:
-    """Registers for every bucket, 0 where a bucket saw nothing."""
-    return (_all_buckets(spark).join(maxima, "bucket", "left")
-            .select("bucket", F.coalesce("register", F.lit(0)).cast("int").alias("register")))
+    """Registers for every bucket, 0 where a bucket saw nothing (a union with
+    16 zero registers, merged by maximum like any other sketch merge)."""
+    zeros = _all_buckets(spark).select("bucket", F.lit(0).alias("register"))
+    both = maxima.select(F.col("bucket").cast("int"), F.col("register").cast("int")).unionByName(zeros)
+    return both.groupBy("bucket").agg(F.max("register").cast("int").alias("register"))
 
 
 def loglog_distinct(df: DataFrame, key: str = "user") -> DataFrame:

@@ -27,9 +27,9 @@ def parse_access_log(lines: DataFrame, line: str = "line",
               .select(*keep, words.alias("_w"))
               .where(F.size("_w") == LOG_FIELDS)
               .select(*keep,
-                      shell_unquote(F.col("_w")[0]).alias("ip"),
-                      shell_unquote(F.col("_w")[5]).alias("request"),
-                      shell_unquote(F.col("_w")[6]).alias("status")))
+                      shell_unquote(F.get(F.col("_w"), 0)).alias("ip"),
+                      shell_unquote(F.get(F.col("_w"), 5)).alias("request"),
+                      shell_unquote(F.get(F.col("_w"), 6)).alias("status")))
     return parsed.select(*keep, "ip", "request",
                          request_method(F.col("request")).alias("method"),
                          "status", status_class(F.col("status")).alias("status_class"))

@@ -10,7 +10,7 @@ from aurochs.sources.tables import read_table
 
 def flight_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flight records named by field position."""
-    return ops.parse_positional(read_table(spark, data_dir, "flight_lines"))
+    return ops.parse_positional(read_table(spark, data_dir, "flight_lines", spread=True))
 
 
 def carrier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

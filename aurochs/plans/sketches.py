@@ -18,7 +18,7 @@ HASH_BUCKETS = 1500
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_clicks(read_table(spark, data_dir, "click_lines"))
+    return ops.parse_clicks(read_table(spark, data_dir, "click_lines", spread=True))
 
 
 def first_clicks(spark: SparkSession, data_dir: str, n: int) -> DataFrame:

@@ -14,7 +14,7 @@ from aurochs.sources.text import corpus_lines, parse_lexicon, parse_stopwords
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_files")
+    return read_table(spark, data_dir, "corpus_files", spread=True)
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

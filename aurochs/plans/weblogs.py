@@ -11,7 +11,7 @@ from aurochs.sources.tables import read_table
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_access_log(read_table(spark, data_dir, "access_log_lines"))
+    return ops.parse_access_log(read_table(spark, data_dir, "access_log_lines", spread=True))
 
 
 def weblog_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    ``spread`` is for inputs that feed CPU-heavy per-row work (regex parsing,
+    hashing, page parsing): see :func:`spread_rows`."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism when the scan
+    yields fewer splits than that (a few large row groups).  A large input
+    already has many more splits than cores, and is returned unchanged, so
+    no shuffle is added at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def table_schema(spark: SparkSession, data_dir: str, name: str):

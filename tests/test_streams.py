@@ -17,6 +17,11 @@ def _split(spark, data_dir, name, tmp_path, parts=4, order=None):
     df = df.orderBy(order) if order else df
     df.repartitionByRange(parts, order).write.parquet(out) if order else \
         df.repartition(parts).write.parquet(out)
+    # The file source takes files in modification-time order; make that the
+    # name order so time-ranged parts arrive oldest first.
+    names = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    for i, name in enumerate(names):
+        os.utime(os.path.join(out, name), (1_700_000_000 + i, 1_700_000_000 + i))
     return stream_files(spark, out, df.schema, max_files_per_trigger=1), out
 
 
