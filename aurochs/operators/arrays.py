@@ -29,7 +29,9 @@ def line_zip(lines: DataFrame) -> DataFrame:
     position in line-number order, and ``price * (1 - discount)`` of each."""
     complete = (F.col("l_quantity").isNotNull() & F.col("l_extendedprice").isNotNull()
                 & F.col("l_discount").isNotNull())
-    entry = F.struct("l_linenumber", "l_quantity", "l_extendedprice", "l_discount")
+    # Lines without a line number sort after the numbered ones.
+    entry = F.struct(F.col("l_linenumber").isNull().alias("_no_line"), "l_linenumber",
+                     "l_quantity", "l_extendedprice", "l_discount")
     per_order = (lines.groupBy("l_orderkey")
                  .agg(F.array_sort(F.collect_list(F.when(complete, entry))).alias("_e")))
     e = F.col("_e")
