@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aurochs.functions.datetime import from_utc_wall
 from aurochs.functions.hashing import hash_bucket, loglog_bucket, loglog_zeros
 from aurochs.operators.relational import broadcast_checked, collect_bounded
+from aurochs.session import checkpoint_root
 
 LOGLOG_BITS = 4
 LOGLOG_BUCKETS = 2 ** LOGLOG_BITS
@@ -114,7 +115,9 @@ def loglog_convergence(clicks: DataFrame, order: str = "seq", key: str = "user",
     Registers per checkpoint are pivoted to 16 columns and carried forward
     with a running maximum computed per block of checkpoints plus a prefix over
     block maxima, so no step needs all checkpoints in one task."""
-    ranked = rank_in_order(clicks, order)
+    # The keys feed both the block counts and the ranked rows: written once.
+    checkpoint_root(clicks.sparkSession)
+    ranked = rank_in_order(clicks.select(order, key).checkpoint(eager=True), order)
     pts = ranked.select(F.call_function("div", F.col("_rank") - 1, F.lit(every)).alias("k0"), "_rank",
                         loglog_bucket(F.col(key)).alias("bucket"), loglog_zeros(F.col(key)).alias("zeros"))
     regs = [f"r{b}" for b in range(LOGLOG_BUCKETS)]

@@ -122,9 +122,10 @@ def tfidf(docs: DataFrame, stop_words: DataFrame, group: str = "author") -> Data
                    "term", "left_anti"))
     tf = terms.groupBy(group, "path", "term").agg(F.count(F.lit(1)).alias("tf"))
     n_docs = docs.groupBy(group).agg(F.count(F.lit(1)).alias("n_docs"))
-    by_term = Window.partitionBy(group, "term")
-    raw = (tf.join(broadcast_checked(n_docs), group)
-           .withColumn("df", F.count(F.lit(1)).over(by_term))
+    # Document frequency as an aggregate (combined map-side, so a common term
+    # of a prolific author is not one huge window partition), joined back.
+    df = tf.groupBy(group, "term").agg(F.count(F.lit(1)).alias("df"))
+    raw = (tf.join(df, [group, "term"]).join(broadcast_checked(n_docs), group)
            .withColumn("raw", F.col("tf") * (F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1)))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("path")))
     return raw.select(group, "path", "term", (F.col("raw") / norm).alias("weight"))
