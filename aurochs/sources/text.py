@@ -17,7 +17,7 @@ def scan_text_lines(spark: SparkSession, paths) -> DataFrame:
 
 def scan_corpus(spark: SparkSession, paths) -> DataFrame:
     """One row per file, ``(path, content)``."""
-    return (spark.read.option("wholetext", "true").text(paths)
+    return (spark.read.text(paths, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("value").alias("content")))
 
