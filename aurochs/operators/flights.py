@@ -136,3 +136,19 @@ def busiest_airports(flights: DataFrame, airports: DataFrame, k: int = 5) -> Dat
              .withColumn("total", F.col("departures") + F.col("arrivals")))
     ranked = top_k(named, k, [F.col("total").desc(), F.col("iata_code"), F.col("name")])
     return ranked.select("rank", "iata_code", "name", "departures", "arrivals", "total")
+
+
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def delay_by_weekday(flights: DataFrame) -> DataFrame:
+    """Mean of ``(dep + arr) / 2`` per weekday of the flight date (Monday 1),
+    2 places, with the number of flights counted."""
+    weekday = ((F.dayofweek("flight_date") + 5) % 7 + 1).alias("weekday")
+    agg = (_both_delays(flights).where(F.col("flight_date").isNotNull()).groupBy(weekday)
+           .agg(F.sum(F.col("dep_delay").cast("long") + F.col("arr_delay")).alias("_s"),
+                F.count(F.lit(1)).alias("n_flights")))
+    names = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday"))
+    return agg.select(F.col("weekday").cast("int"), names.alias("day_name"),
+                      round_ratio(F.col("_s"), F.col("n_flights") * 2, 2).alias("avg_delay"),
+                      "n_flights")

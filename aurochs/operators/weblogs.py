@@ -64,3 +64,24 @@ def top_error_ips(log: DataFrame, k: int = 5) -> DataFrame:
     counts = client_errors_per_ip(log)
     ranked = top_k(counts, k, [F.col("n").desc(), F.col("ip").desc()])
     return ranked.select("rank", "ip", "n")
+
+
+def request_hours(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Well-formed requests with the UTC hour they were served in, from the
+    ``[dd/Mon/yyyy:HH:mm:ss`` and ``zone]`` fields; unparsable times are null."""
+    words = shell_words(F.col(line))
+    stamp = F.concat_ws(" ", F.regexp_replace(shell_unquote(F.get(F.col("_w"), 3)), r"^\[", ""),
+                        F.regexp_replace(shell_unquote(F.get(F.col("_w"), 4)), r"\]$", ""))
+    ts = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return (lines.where(shell_balanced(F.col(line)))
+            .select(words.alias("_w"))
+            .where(F.size("_w") == LOG_FIELDS)
+            .select(F.date_trunc("hour", ts).alias("hour"),
+                    shell_unquote(F.get(F.col("_w"), 6)).alias("status")))
+
+
+def requests_per_hour(lines: DataFrame) -> DataFrame:
+    """Requests and client errors per UTC hour of well-formed log lines."""
+    return (request_hours(lines).groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count(F.when(F.col("status").startswith("4"), 1)).alias("n_client_errors")))

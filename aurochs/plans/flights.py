@@ -107,3 +107,17 @@ j AS (SELECT l.iata_code, l.name, avg_dep_delay, avg_arr_delay,
 SELECT CAST(row_number() OVER (ORDER BY total_delay DESC, iata_code, name) AS INTEGER) AS rank, *
 FROM j ORDER BY total_delay DESC, iata_code, name LIMIT 20
 """
+
+
+def flight_delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean flight delay per weekday of the flight date."""
+    return ops.delay_by_weekday(flight_records_parse(spark, data_dir))
+
+
+FLIGHT_DELAY_BY_WEEKDAY_SQL = f"""
+WITH f AS ({FLIGHT_RECORDS_PARSE_SQL})
+SELECT CAST(isodow(flight_date) AS INTEGER) AS weekday, dayname(flight_date) AS day_name,
+       round(avg((dep_delay + arr_delay) / 2), 2) AS avg_delay, count(*) AS n_flights
+FROM f WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL AND flight_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -106,3 +106,23 @@ WITH c AS ({WEBLOG_CLIENT_ERRORS_PER_IP_SQL})
 SELECT CAST(row_number() OVER (ORDER BY n DESC, ip DESC) AS INTEGER) AS rank, ip, n
 FROM c ORDER BY n DESC, ip DESC LIMIT 5
 """
+
+
+def weblog_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic profile: well-formed requests and client errors per UTC hour."""
+    return ops.requests_per_hour(read_table(spark, data_dir, "access_log_lines", spread=True))
+
+
+WEBLOG_REQUESTS_PER_HOUR_SQL = f"""
+WITH w AS (
+  SELECT regexp_extract_all(line, '{_q(_WORD)}') AS w FROM access_log_lines
+  WHERE regexp_full_match(line, '{_q(_LINE)}')
+), f AS (
+  SELECT {_unquote_sql('w[4]')} AS t, {_unquote_sql('w[5]')} AS z, {_unquote_sql('w[7]')} AS status
+  FROM w WHERE len(w) = 11
+)
+SELECT date_trunc('hour', try_strptime(regexp_replace(t, '^\\[', '') || ' ' || regexp_replace(z, '\\]$', ''),
+                                        '%d/%b/%Y:%H:%M:%S %z')) AS hour,
+       count(*) AS n, count(*) FILTER (WHERE starts_with(status, '4')) AS n_client_errors
+FROM f GROUP BY 1
+"""
