@@ -44,7 +44,7 @@ def sum_by_key(pairs: DataFrame, key: str = "key", value: str = "value",
 def mean_by_key(pairs: DataFrame, key: str = "key", value: str = "value",
                 out: str = "mean") -> DataFrame:
     """Mean of numeric values per key, with the count behind it."""
-    v = F.col(value).cast("double")
+    v = F.col(value).cast("string").try_cast("double")
     return (pairs.where(v.isNotNull())
             .groupBy(key).agg((F.sum(v) / F.count(v)).alias(out),
                               F.count(v).alias("n")))

@@ -160,3 +160,32 @@ def parse_tick_lines(lines: DataFrame, symbols: list[str], line: str = "line") -
     return (lines.select(day.alias("_d"), F.inline(entries))
             .where(F.col("_d").isNotNull() & F.col("price").isNotNull())
             .select("symbol", utc_midnight(F.col("_d")).alias("ts"), "price"))
+
+
+BAR_SCHEMA = ("datetime timestamp, open double, high double, low double, close double, "
+              "volume bigint, Symbol string")
+
+
+def load_ranges(ranges: DataFrame, fetch, schema: str = BAR_SCHEMA) -> DataFrame:
+    """Load every request range with the caller's ``fetch(symbol, start, end)``
+    (returning a pandas frame of bars), tagging rows with the symbol.  Ranges
+    are spread over tasks, so requests run in parallel."""
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+
+    def run(batches):
+        for pdf in batches:
+            for sym, start, end in zip(pdf["symbol"], pdf["range_start"], pdf["range_end"]):
+                got = fetch(sym, start, end)
+                if got is not None and len(got):
+                    got = got.copy()
+                    got["Symbol"] = sym
+                    yield got[cols]
+
+    return ranges.select("symbol", "range_start", "range_end").mapInPandas(run, schema)
+
+
+def align_series(ticks: DataFrame, symbols: list[str]) -> DataFrame:
+    """One price column per symbol on the first symbol's trading days."""
+    first_days = ticks.where(F.col("symbol") == symbols[0]).select("day")
+    wide = ticks.groupBy("day").pivot("symbol", symbols).agg(F.min("price"))
+    return wide.join(first_days, "day", "left_semi")

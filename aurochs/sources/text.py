@@ -51,3 +51,30 @@ def parse_stopwords(lines: DataFrame, line: str = "line", extra=()) -> DataFrame
         more = lines.sparkSession.createDataFrame([(w,) for w in extra], "word string")
         words = words.unionByName(more)
     return words.where(F.col("word") != "").distinct()
+
+
+def scan_lexicon(spark: SparkSession, paths) -> DataFrame:
+    """Valence lexicon read from ``word TAB score`` text files."""
+    return parse_lexicon(spark.read.text(paths).withColumnRenamed("value", "line"))
+
+
+def scan_stopwords(spark: SparkSession, paths, extra=()) -> DataFrame:
+    """Stop list read from one-word-per-line text files, plus ``extra``."""
+    return parse_stopwords(spark.read.text(paths).withColumnRenamed("value", "line"), extra=extra)
+
+
+def scan_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
+    """CSV files with a header line.  Give a schema; without one the column
+    types are inferred, which costs an extra pass over the files."""
+    reader = spark.read.option("header", "true")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(paths)
+
+
+def scan_positional(spark: SparkSession, paths, layout, sep: str = "|") -> DataFrame:
+    """Headerless delimited files (all files at ``paths``, unioned), fields
+    named and typed by position; see :func:`aurochs.operators.flights.parse_positional`."""
+    from aurochs.operators.flights import parse_positional
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("source_file"),
+                                          F.col("value").alias("line"))
+    return parse_positional(lines, layout, sep=sep)
