@@ -53,7 +53,11 @@ def stream_daily_price_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_price_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.sliding_avg(_ticks(spark, data_dir, "sliding_price_avg"))
+    """Sliding 10- and 40-day means computed in the stream (daily ticks, then
+    one 40-day sliding window), closed at the end of the input."""
+    root = scratch_path(spark, "streams", "sliding_price_avg")
+    return jobs.run_sliding(stream_table(spark, data_dir, "price_bars"),
+                            os.path.join(root, "run"), os.path.join(root, "checkpoint"))
 
 
 def stream_aligned_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_trade_signals_stream_restart(spark, sf001, tmp_path):
     for sym in ("XAAA", "XAAB"):
         sides = [r.side for r in sorted(first, key=lambda r: r.day) if r.symbol == sym]
         assert all(x != y for x, y in zip(sides, sides[1:]))
-    # The anchor's signals are the batch crossover signals on its days shared with the other.
+    # Every logged line has the signal-log format.
     lines = {r.line for r in spark.read.parquet(os.path.join(root, "log")).collect()}
     assert all(l.startswith("(") and l.endswith(")") for l in lines)
 
@@ -87,3 +87,9 @@ def test_registered_stream_queries_run(spark, sf0001):
     assert streams.stream_trade_signals(spark, sf0001).columns == ["day", "symbol", "side", "shares"]
     assert streams.stream_sliding_price_avg(spark, sf0001).where(F.col("n_ticks") < 1).count() == 0
 
+
+def test_sliding_windows_in_stream(spark, sf001, tmp_path):
+    bars, _ = _split(spark, sf001, "price_bars", tmp_path, parts=5, order="datetime")
+    got = jobs.run_sliding(bars, str(tmp_path / "sl"), str(tmp_path / "sl_ckpt"))
+    expected = jobs.sliding_avg(prices.daily_open_ticks(spark, sf001))
+    assert_same_rows(got.collect(), expected.collect())
