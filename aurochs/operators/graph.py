@@ -71,7 +71,7 @@ def rank_iterations(edges: DataFrame, start: float, steps: int = 6,
                 .agg(F.sum(F.col("p") * F.col("score")).alias("score")))
         scores = (nodes.join(flow, "node", "left")
                   .select("node", F.coalesce("score", F.lit(0.0)).alias("score")))
-        if checkpoint_every and step % checkpoint_every == 0 and step < steps:
+        if checkpoint_every and step % checkpoint_every == 0:
             scores = scores.checkpoint(eager=True)
         out.append(scores)
     return out
@@ -81,7 +81,8 @@ def traffic_rank_steps(trips: DataFrame, steps: int = 6) -> DataFrame:
     """``(node, step, score)`` for the start and each update."""
     edges, totals = materialized_edges(trips)
     t = totals["edge_trips"]
-    iters = rank_iterations(edges, 1.0 / t if t else 0.0, steps)
+    # Every step feeds the union below, so each is written once.
+    iters = rank_iterations(edges, 1.0 / t if t else 0.0, steps, checkpoint_every=1)
     parts = [s.select("node", F.lit(i).cast("int").alias("step"), "score") for i, s in enumerate(iters)]
     result = parts[0]
     for p in parts[1:]:

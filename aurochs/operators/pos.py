@@ -38,12 +38,34 @@ def pos_tags(stories: DataFrame) -> DataFrame:
                     F.col("_t.word").alias("word"), F.col("_t.tag").alias("tag")))
 
 
+def tag_with(stories: DataFrame, tagger) -> DataFrame:
+    """Tag with a caller's tagger, ``tagger(words) -> tags`` over one story's
+    word list, run per batch of stories in ``mapInPandas``; the result has the
+    same ``tagged`` column the rule-based tagger gives."""
+    def run(batches):
+        for pdf in batches:
+            tagged = []
+            for words in pdf["words"]:
+                words = list(words)
+                tags = list(tagger(words)) if words else []
+                tagged.append([{"word": w, "tag": t} for w, t in zip(words, tags)])
+            out = pdf.copy()
+            out["tagged"] = tagged
+            yield out
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stories.schema.fields)
+    return stories.mapInPandas(run, f"{fields}, tagged array<struct<word:string,tag:string>>")
+
+
 def _words_of(tagged, tag: str):
     return F.transform(F.filter(tagged, lambda x: x["tag"] == tag), lambda x: x["word"])
 
 
 def with_tags(stories: DataFrame) -> DataFrame:
-    """Add ``tagged``: the tag of every word, computed once per story."""
+    """Add ``tagged``: the tag of every word, computed once per story (kept
+    when a caller's tagger already added it)."""
+    if "tagged" in stories.columns:
+        return stories
     return stories.withColumn("tagged", tagged_words(stories))
 
 

@@ -32,3 +32,14 @@ def test_variation_matches_python(spark, sf001):
         assert abs(cv[c] - expected) < 1e-9
     words = plans.story_words_by_tag(spark, sf001).first()
     assert words is not None
+
+
+def test_callers_tagger(spark):
+    files = spark.createDataFrame([("stories/T_1", "alpha beta gamma")], "path string, content string")
+    st = ops.cleaned_stories(files, [])
+
+    def upper_tagger(words):
+        return ["NNP" if w.startswith("a") else "VB" for w in words]
+
+    table = ops.class_table(ops.tag_with(st, upper_tagger)).first()
+    assert table.NN == ["alpha"] and table.VB == ["beta", "gamma"]
