@@ -93,3 +93,25 @@ def test_sliding_windows_in_stream(spark, sf001, tmp_path):
     got = jobs.run_sliding(bars, str(tmp_path / "sl"), str(tmp_path / "sl_ckpt"))
     expected = jobs.sliding_avg(prices.daily_open_ticks(spark, sf001))
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_trade_signals_resume_after_stop(spark, sf001, tmp_path):
+    bars = read_table(spark, sf001, "price_bars").where("Symbol in ('XAAA', 'XAAB')")
+    cut = bars.agg(F.expr("percentile_approx(unix_seconds(datetime), 0.6)")).first()[0]
+    src = tmp_path / "bars"
+    bars.where(F.unix_seconds("datetime") <= cut).write.parquet(str(src / "p1"))
+    stream = stream_files(spark, str(src / "*"), bars.schema)
+    root, ckpt = str(tmp_path / "sig"), str(tmp_path / "sig_ckpt")
+    jobs.run_trade_signals(stream, "XAAA", "XAAB", root, ckpt)
+    bars.where(F.unix_seconds("datetime") > cut).write.parquet(str(src / "p2"))
+    resumed = jobs.run_trade_signals(stream, "XAAA", "XAAB", root, ckpt).collect()
+    whole_src = tmp_path / "whole"
+    bars.write.parquet(str(whole_src / "all"))
+    whole = jobs.run_trade_signals(stream_files(spark, str(whole_src / "*"), bars.schema), "XAAA", "XAAB",
+                                   str(tmp_path / "sig2"), str(tmp_path / "sig2_ckpt")).collect()
+    assert sorted(resumed) == sorted(whole)
+    keys = [(r.day, r.symbol) for r in resumed]
+    assert len(keys) == len(set(keys))
+    ticks = prices.daily_open_ticks(spark, sf001)
+    batch = jobs.trade_signals(jobs.aligned_averages(ticks, "XAAA", "XAAB", keep_sums=True), "XAAA", "XAAB")
+    assert sorted(tuple(r)[:4] for r in whole) == sorted(tuple(r) for r in batch.collect())
