@@ -24,14 +24,31 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs (tens of terabytes): many initial shuffle
+# partitions that AQE coalesces to ~256 MB each, 256 MB scan splits, skewed
+# partitions split at run time, and a broadcast limit well below executor
+# memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "16000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.spill.numElementsForceSpillThreshold": "50000000",
+}
+
+
 def build_session(app: str = "aurochs", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume (UTC, AQE)."""
+                  conf: dict | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume (UTC, AQE).
+    ``cluster=True`` adds the large-input sizing of :data:`CLUSTER_CONF`."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if cluster:
+        settings.update(CLUSTER_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
