@@ -115,3 +115,24 @@ def test_trade_signals_resume_after_stop(spark, sf001, tmp_path):
     ticks = prices.daily_open_ticks(spark, sf001)
     batch = jobs.trade_signals(jobs.aligned_averages(ticks, "XAAA", "XAAB", keep_sums=True), "XAAA", "XAAB")
     assert sorted(tuple(r)[:4] for r in whole) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_late_bars_beyond_lateness_bound_are_ignored(spark, tmp_path):
+    import datetime as dt
+    utc = dt.timezone.utc
+    schema = "datetime timestamp, open double, high double, low double, close double, volume bigint, Symbol string"
+
+    def bar(day, hour, price):
+        return (dt.datetime(2024, *day, hour, tzinfo=utc), price, price, price, price, 1, "S")
+
+    src = tmp_path / "bars"
+    # Made-up bars: the second file holds one bar 50 days late and one 19 days late.
+    spark.createDataFrame([bar((3, 1), 10, 10.0), bar((4, 20), 10, 20.0)], schema).write.parquet(str(src / "a"))
+    spark.createDataFrame([bar((3, 1), 4, 5.0), bar((4, 1), 10, 7.0)], schema).write.parquet(str(src / "b"))
+    for i, part in enumerate(["a", "b"]):
+        for f in os.listdir(src / part):
+            os.utime(src / part / f, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = stream_files(spark, str(src / "*"), spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+    ticks = jobs.run_daily_ticks(stream, str(tmp_path / "t"), str(tmp_path / "t_ckpt"))
+    got = {r.day.isoformat(): float(r.price) for r in ticks.collect()}
+    assert got == {"2024-03-01": 10.0, "2024-04-01": 7.0, "2024-04-20": 20.0}
