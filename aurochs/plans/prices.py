@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aurochs.operators import timeseries as ops
 from aurochs.sources.sinks import sink_csv, sink_text
