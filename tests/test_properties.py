@@ -82,3 +82,37 @@ def test_hash_bucket_matches_python(spark):
     for n in (2, 1500, 2 ** 31):
         got = [r.b for r in df.select(hash_bucket("k", n).alias("b")).collect()]
         assert got == [int(hashlib.sha1(k.encode()).hexdigest(), 16) % n for k in keys]
+
+
+def test_bloom_has_no_false_negatives(spark, sf001):
+    from aurochs.plans import sketches, text
+    block = {r.word for r in text.lexicon_blocklist(spark, sf001).collect()}
+    kept = sketches.bloom_filter_lines(spark, sf001).collect()
+    assert kept
+    for r in kept:
+        assert not block.intersection(r.line.split(" "))
+
+
+def test_loglog_merge_equals_sketch_of_union(spark, sf001):
+    from aurochs.operators import sketches as ops
+    from aurochs.plans import sketches
+    clicks = sketches.click_parse(spark, sf001)
+    a, b = clicks.where("seq % 3 = 0"), clicks.where("seq % 3 <> 0")
+    ra = {r.bucket: r.register for r in ops.loglog_distinct(a).collect()}
+    rb = {r.bucket: r.register for r in ops.loglog_distinct(b).collect()}
+    whole = {r.bucket: r.register for r in ops.loglog_distinct(clicks).collect()}
+    assert whole == {k: max(ra[k], rb[k]) for k in whole}
+
+
+def test_results_ignore_partitioning(spark, sf001):
+    from aurochs.plans import graph, text
+    from tests.compare import assert_same_rows
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first = [text.author_top_terms(spark, sf001).collect(), graph.area_traffic_rank(spark, sf001).collect()]
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        second = [text.author_top_terms(spark, sf001).collect(), graph.area_traffic_rank(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for x, y in zip(first, second):
+        assert_same_rows(x, y)
