@@ -54,3 +54,21 @@ def time_of_day(hhmm) -> Column:
         cond = hhmm.between(lo, hi)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.otherwise(NIGHT)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def add_days_exact(ts, days) -> Column:
+    """``ts`` plus ``days`` times 24 hours, on the instant (no calendar or
+    daylight-saving adjustment of the session time zone)."""
+    days = days if isinstance(days, Column) else F.lit(days)
+    return F.timestamp_micros(F.unix_micros(_col(ts)) + days.cast("long") * _MICROS_PER_DAY)
+
+
+def instant_steps(start, end, step_days: int) -> Column:
+    """Instants ``start, start + step, ...`` strictly before ``end``."""
+    s, e = F.unix_micros(_col(start)), F.unix_micros(_col(end))
+    micros = F.sequence(s, e - 1, F.lit(step_days * _MICROS_PER_DAY))
+    return F.when(s < e, F.transform(micros, lambda m: F.timestamp_micros(m))) \
+        .otherwise(F.array().cast("array<timestamp>"))

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurochs.functions.datetime import format_utc, utc_day, utc_midnight
+from aurochs.functions.datetime import (add_days_exact, format_utc, instant_steps, utc_day,
+                                       utc_midnight)
 from aurochs.functions.numeric import round_half_away_div
 
 UTC = dt.timezone.utc
@@ -71,12 +72,11 @@ def ingest_ranges(symbols: DataFrame, start: str, end: str, step_days: int = 182
     """Consecutive half-open request ranges per symbol: starts every
     ``step_days`` while before ``end``, the last range clipped to ``end``."""
     s, e = utc_instant(start), utc_instant(end)
-    step = F.expr(f"INTERVAL {step_days} DAYS")
-    starts = F.sequence(s, e - F.expr("INTERVAL 1 MICROSECOND"), step)
+    starts = instant_steps(s, e, step_days)
     return (symbols.select(F.col(symbol).alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
             .select("symbol", F.posexplode(starts).alias("_i", "range_start"))
             .select("symbol", (F.col("_i") + 1).cast("int").alias("range_no"), "range_start",
-                    F.least(F.col("range_start") + step, e).alias("range_end")))
+                    F.least(add_days_exact(F.col("range_start"), step_days), e).alias("range_end")))
 
 
 def daily_open(bars: DataFrame) -> DataFrame:

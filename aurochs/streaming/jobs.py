@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
-from aurochs.functions.datetime import utc_day, utc_midnight
+from aurochs.functions.datetime import add_days_exact, utc_day, utc_midnight
 from aurochs.functions.numeric import round_half_away_div
 from aurochs.functions.text import tokenize
 from aurochs.operators import sketches
@@ -104,7 +104,8 @@ def run_loglog_distinct(click_lines: DataFrame, out: str, checkpoint: str) -> Da
 # ------------------------------------------------------------------ price ticks
 
 TICK_SCHEMA = schema_of(
-    "symbol string, window_start timestamp, window_end timestamp, day date, price decimal(18,4)")
+    "symbol string, window_start timestamp, window_end timestamp, day date, first_at timestamp, "
+    "price decimal(18,4)")
 
 
 def daily_tick_stream(bars: DataFrame, symbols: list[str] | None = None) -> DataFrame:
@@ -119,9 +120,21 @@ def daily_tick_stream(bars: DataFrame, symbols: list[str] | None = None) -> Data
              .agg(F.min(F.struct("datetime", "open")).alias("_f")))
     return ticks.select("symbol", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), utc_day(F.col("w.start")).alias("day"),
+                        F.col("_f.datetime").alias("first_at"),
                         F.col("_f.open").cast(PRICE).alias("price"))
 
 
+def merge_ticks(emitted: DataFrame) -> DataFrame:
+    """Final tick per symbol and day from every row the stream emitted for it.
+
+    Each emitted row is the first bar of the bars its state held; a bar that
+    arrives after its day's state was dropped starts a fresh state, so rows
+    are merged by the earliest bar, never by arrival."""
+    first = F.min(F.struct("first_at", "price", "window_end", "day")).alias("_m")
+    return (emitted.groupBy("symbol", "window_start").agg(first)
+            .select("symbol", "window_start", "_m.window_end", "_m.day", "_m.first_at", "_m.price"))
+
+
 def run_daily_ticks(bars: DataFrame, out: str, checkpoint: str, symbols=None,
                     foreach_batch=None) -> DataFrame:
     """Drive the tick stream in update mode; returns each symbol-day's latest tick."""
@@ -130,7 +143,7 @@ def run_daily_ticks(bars: DataFrame, out: str, checkpoint: str, symbols=None,
     sink.init(spark)
     run_available(daily_tick_stream(bars, symbols), checkpoint, output_mode="update",
                   foreach_batch=foreach_batch or sink)
-    return latest_per_key(sink.read(spark), ["symbol", "window_start"])
+    return merge_ticks(sink.read(spark))
 
 
 def daily_avg(ticks: DataFrame) -> DataFrame:
@@ -228,7 +241,7 @@ class SignalLog:
         self.log.init(spark)
 
     def signals_upto(self, spark, batch_id: int | None) -> DataFrame:
-        ticks = latest_per_key(self.ticks.read(spark, batch_id), ["symbol", "window_start"])
+        ticks = merge_ticks(self.ticks.read(spark, batch_id))
         aligned = aligned_averages(ticks, self.anchor, self.other, keep_sums=True)
         return signal_line(trade_signals(aligned, self.anchor, self.other))
 
@@ -301,7 +314,7 @@ def sliding_stream(bars: DataFrame, lengths=(10, 40)) -> DataFrame:
 
     def length_row(n):
         start = F.col("w.start")
-        inside = F.filter("ticks", lambda x: x["t"] < start + F.expr(f"INTERVAL {n} DAYS"))
+        inside = F.filter("ticks", lambda x: x["t"] < add_days_exact(start, n))
         total = F.aggregate(inside, F.lit(0).cast("decimal(38,4)"), lambda acc, x: acc + x["price"])
         return F.struct(F.lit(n).cast("int").alias("length_days"),
                         F.try_divide(total.cast("double"), F.size(inside)).alias("avg_price"),
@@ -314,7 +327,7 @@ def sliding_stream(bars: DataFrame, lengths=(10, 40)) -> DataFrame:
     return (held.select("symbol", F.col("w.start").alias("window_start"), F.inline(rows))
             .where(F.col("n_ticks") > 0)
             .select("symbol", "length_days", "window_start",
-                    (F.col("window_start") + F.make_dt_interval(F.col("length_days"))).alias("window_end"),
+                    add_days_exact(F.col("window_start"), F.col("length_days")).alias("window_end"),
                     "avg_price", "n_ticks"))
 
 

@@ -116,3 +116,19 @@ def test_results_ignore_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for x, y in zip(first, second):
         assert_same_rows(x, y)
+
+
+def test_results_ignore_session_time_zone(spark, sf001):
+    from aurochs.plans import prices, sketches, streams
+    from tests.compare import assert_same_rows
+    jobs = [prices.price_ingest_ranges, prices.price_fingerprint, prices.daily_open_ticks,
+            sketches.click_parse, streams.stream_sliding_price_avg]
+    utc = [job(spark, sf001).collect() for job in jobs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = [job(spark, sf001).collect() for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for x, y in zip(utc, other):
+        assert_same_rows(x, y)

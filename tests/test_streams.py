@@ -117,7 +117,7 @@ def test_trade_signals_resume_after_stop(spark, sf001, tmp_path):
     assert sorted(tuple(r)[:4] for r in whole) == sorted(tuple(r) for r in batch.collect())
 
 
-def test_late_bars_beyond_lateness_bound_are_ignored(spark, tmp_path):
+def test_late_bars_never_replace_the_first_bar(spark, tmp_path):
     import datetime as dt
     utc = dt.timezone.utc
     schema = "datetime timestamp, open double, high double, low double, close double, volume bigint, Symbol string"
@@ -126,9 +126,12 @@ def test_late_bars_beyond_lateness_bound_are_ignored(spark, tmp_path):
         return (dt.datetime(2024, *day, hour, tzinfo=utc), price, price, price, price, 1, "S")
 
     src = tmp_path / "bars"
-    # Made-up bars: the second file holds one bar 50 days late and one 19 days late.
-    spark.createDataFrame([bar((3, 1), 10, 10.0), bar((4, 20), 10, 20.0)], schema).write.parquet(str(src / "a"))
-    spark.createDataFrame([bar((3, 1), 4, 5.0), bar((4, 1), 10, 7.0)], schema).write.parquet(str(src / "b"))
+    # Made-up bars: the second file holds a later bar of a day already 50 days
+    # old (ignored, or merged as a later bar) and a bar 19 days late (counted).
+    spark.createDataFrame([bar((3, 1), 10, 10.0), bar((4, 20), 10, 20.0)], schema).coalesce(1) \
+        .write.parquet(str(src / "a"))
+    spark.createDataFrame([bar((3, 1), 12, 9.0), bar((4, 1), 10, 7.0)], schema).coalesce(1) \
+        .write.parquet(str(src / "b"))
     for i, part in enumerate(["a", "b"]):
         for f in os.listdir(src / part):
             os.utime(src / part / f, (1_700_000_000 + i, 1_700_000_000 + i))
