@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurochs.operators.relational import broadcast_checked
 from aurochs.session import checkpoint_root
 
 SRC, DST, TRIPS = "pickup_community_area", "dropoff_community_area", "trips"
@@ -121,6 +120,6 @@ def flow_matrix(trips: DataFrame, areas: DataFrame, area: str = "area") -> DataF
 def rank_vs_index(areas: DataFrame, ranks: DataFrame) -> DataFrame:
     """Area attributes beside the area's rank and ``1 / hardship``."""
     a = areas.where(F.col("area").isNotNull())
-    return (a.join(broadcast_checked(ranks), a.area == ranks.node, "left")
+    return (a.join(ranks, a.area == ranks.node, "left")
             .select("area", "name", "hardship", "income", "score", "rank",
                     F.when(F.col("hardship") != 0, 1.0 / F.col("hardship")).alias("inverse_hardship")))

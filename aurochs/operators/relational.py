@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Lookup tables (lexicons, stop lists, code lists) are broadcast only when a
 # bounded probe proves they are small; otherwise the planner's shuffle join is
-# kept.
+# kept.  Sides that are aggregates of large inputs are not probed (that would
+# compute them twice): AQE broadcasts them from their actual size at run time.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aurochs.functions.datetime import from_utc_wall
 from aurochs.functions.hashing import hash_bucket, loglog_bucket, loglog_zeros
-from aurochs.operators.relational import broadcast_checked, collect_bounded
+from aurochs.operators.relational import collect_bounded
 from aurochs.session import checkpoint_root
 
 LOGLOG_BITS = 4
@@ -102,7 +102,8 @@ def rank_in_order(df: DataFrame, order: str, block_size: int = 1 << 17) -> DataF
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_blk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_blk").orderBy(order)
-    return (blocked.join(broadcast_checked(offsets), "_blk")
+    # One offset per block: AQE broadcasts it from its actual size.
+    return (blocked.join(offsets, "_blk")
             .withColumn("_rank", F.col("_off") + F.row_number().over(inside))
             .drop("_blk", "_off"))
 
@@ -130,7 +131,7 @@ def loglog_convergence(clicks: DataFrame, order: str = "seq", key: str = "user",
     block_max = per_k.groupBy("_kb").agg(*[F.max(r).alias(r) for r in regs])
     prior = Window.orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("_kb", *[F.max(r).over(prior).alias(f"p{r}") for r in regs])
-    merged = local.join(broadcast_checked(prefix), "_kb")
+    merged = local.join(prefix, "_kb")
     cols = [F.coalesce(F.greatest(F.col(r), F.col(f"p{r}")), F.lit(0)) for r in regs]
     total = cols[0]
     for c in cols[1:]:
