@@ -245,14 +245,19 @@ class SignalLog:
         aligned = aligned_averages(ticks, self.anchor, self.other, keep_sums=True)
         return signal_line(trade_signals(aligned, self.anchor, self.other))
 
-    def horizon(self, spark, batch_id: int):
-        last = self.ticks.read(spark, batch_id).agg(F.max("day")).first()[0]
-        return None if last is None else F.date_sub(F.lit(last), self.lateness)
+    def _horizon(self, last_day):
+        return None if last_day is None else F.date_sub(F.lit(last_day), self.lateness)
+
+    def horizons(self, spark, batch_id: int):
+        """Horizons after batch ``batch_id`` and after the batch before it."""
+        row = (self.ticks.read(spark, batch_id)
+               .agg(F.max("day"), F.max(F.when(F.col("batch_id") < batch_id, F.col("day")))).first())
+        return self._horizon(row[0]), self._horizon(row[1])
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         self.ticks.write(df, batch_id)
-        new_h, old_h = self.horizon(spark, batch_id), self.horizon(spark, batch_id - 1)
+        new_h, old_h = self.horizons(spark, batch_id)
         signals = self.signals_upto(spark, batch_id)
         if new_h is None:
             signals = signals.limit(0)
@@ -265,8 +270,7 @@ class SignalLog:
     def result(self, spark) -> DataFrame:
         """Logged signals plus the signals of days after the last horizon."""
         logged = self.log.read(spark).drop("batch_id")
-        last = self.ticks.read(spark).agg(F.max("batch_id")).first()[0]
-        h = self.horizon(spark, last)
+        h = self._horizon(self.ticks.read(spark).agg(F.max("day")).first()[0])
         tail = self.signals_upto(spark, None)
         if h is not None:
             tail = tail.where(F.col("day") > h)
