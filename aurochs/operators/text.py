@@ -125,9 +125,11 @@ def tfidf(docs: DataFrame, stop_words: DataFrame, group: str = "author") -> Data
     # Document frequency as an aggregate (combined map-side, so a common term
     # of a prolific author is not one huge window partition), joined back.
     df = tf.groupBy(group, "term").agg(F.count(F.lit(1)).alias("df"))
-    # n_docs has one row per group; AQE broadcasts it from its actual size.
-    raw = (tf.join(df, [group, "term"]).join(n_docs, group)
-           .withColumn("raw", F.col("tf") * (F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1)))
+    # The idf is computed on the (group, term) table, so the per-document
+    # rows meet it in one join.
+    idf = (df.join(n_docs, group)
+           .select(group, "term", (F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1).alias("idf")))
+    raw = tf.join(idf, [group, "term"]).withColumn("raw", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("path")))
     return raw.select(group, "path", "term", (F.col("raw") / norm).alias("weight"))
 
