@@ -81,7 +81,7 @@ def bloom_build(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def bloom_filter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus lines that pass the Bloom filter, numbered per file."""
     bits = ops.bloom_bits(bloom_build(spark, data_dir))
-    lines = corpus_lines(read_table(spark, data_dir, "corpus_files"))
+    lines = corpus_lines(read_table(spark, data_dir, "corpus_files", spread=True))
     return ops.bloom_screen(lines, bits)
 
 
