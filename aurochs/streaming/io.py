@@ -67,14 +67,28 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def run_available(stream: DataFrame, checkpoint: str, *, output_mode: str = "append",
-                  foreach_batch=None, path: str | None = None, fmt: str = "parquet") -> None:
+                  foreach_batch=None, path: str | None = None, fmt: str = "parquet",
+                  state_partitions: int | None = None) -> None:
     """Process everything available now, then stop; resumes from
-    ``checkpoint`` when run again."""
+    ``checkpoint`` when run again.
+
+    ``state_partitions`` sets how many partitions the stateful operators keep
+    (the shuffle partition count at the first start is fixed in the
+    checkpoint; later runs reuse it).  Default: the session's parallelism,
+    but never more than the configured shuffle partitions."""
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(key))
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format(fmt).option("path", path)
-    query = writer.start()
+    spark.conf.set(key, str(max(1, min(wanted, configured))))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, str(configured))
     query.awaitTermination()

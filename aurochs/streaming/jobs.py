@@ -97,7 +97,8 @@ def run_loglog_distinct(click_lines: DataFrame, out: str, checkpoint: str) -> Da
     spark = click_lines.sparkSession
     sink = BatchSink(out, schema_of("bucket int, register int"))
     sink.init(spark)
-    run_available(loglog_stream(click_lines), checkpoint, output_mode="complete", foreach_batch=sink)
+    run_available(loglog_stream(click_lines), checkpoint, output_mode="complete", foreach_batch=sink,
+                  state_partitions=sketches.LOGLOG_BUCKETS)
     return sketches.loglog_estimate(sketches.dense_registers(spark, latest_batch(sink.read(spark))))
 
 
