@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aurochs.functions.text import drop_words, path_author, path_title, tokenize
 from aurochs.operators.relational import broadcast_checked, sum_by_key
+from aurochs.session import checkpoint_root
 
 SPEECH_PREFIX = "speeches/"
 STORY_PREFIX = "stories/"
@@ -120,10 +121,12 @@ def tfidf(docs: DataFrame, stop_words: DataFrame, group: str = "author") -> Data
              .where(F.length("term") > 1)
              .join(broadcast_checked(stop_words.select(F.col("word").alias("term"))),
                    "term", "left_anti"))
-    tf = terms.groupBy(group, "path", "term").agg(F.count(F.lit(1)).alias("tf"))
+    # Term counts feed both the document frequencies and the weights; they
+    # are written once to the checkpoint folder so the text is tokenized once.
+    checkpoint_root(docs.sparkSession)
+    tf = (terms.groupBy(group, "path", "term").agg(F.count(F.lit(1)).alias("tf"))
+          .checkpoint(eager=True))
     n_docs = docs.groupBy(group).agg(F.count(F.lit(1)).alias("n_docs"))
-    # Document frequency as an aggregate (combined map-side, so a common term
-    # of a prolific author is not one huge window partition), joined back.
     df = tf.groupBy(group, "term").agg(F.count(F.lit(1)).alias("df"))
     # The idf is computed on the (group, term) table, so the per-document
     # rows meet it in one join.
