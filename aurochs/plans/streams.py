@@ -100,3 +100,40 @@ SELECT symbol, length_days, CAST(CAST(s AS DATE) AS TIMESTAMPTZ) AS window_start
        avg(CAST(price AS DOUBLE)) AS avg_price, count(*) AS n_ticks
 FROM w GROUP BY symbol, length_days, s
 """
+
+
+def _aligned_sql() -> str:
+    from aurochs.plans.prices import REBASED_TICKS_SQL
+
+    def ma(n: int) -> str:
+        return (f"avg(price) OVER (PARTITION BY sym ORDER BY day "
+                f"RANGE BETWEEN INTERVAL {n - 1} DAYS PRECEDING AND CURRENT ROW)")
+
+    return f"""
+WITH r AS ({REBASED_TICKS_SQL}),
+s AS (SELECT 'a' AS sym, day, anchor_price AS price FROM r
+      UNION ALL SELECT 'b', day, other_price FROM r WHERE other_price IS NOT NULL),
+m AS (SELECT sym, day, price, {ma(1)}::DOUBLE AS ma1, {ma(10)}::DOUBLE AS ma10, {ma(40)}::DOUBLE AS ma40 FROM s)
+SELECT a.day, a.ma1 AS a_ma1, a.ma10 AS a_ma10, a.ma40 AS a_ma40,
+       b.ma1 AS b_ma1, b.ma10 AS b_ma10, b.ma40 AS b_ma40, a.price AS a_price, b.price AS b_price
+FROM m a JOIN m b ON a.day = b.day AND a.sym = 'a' AND b.sym = 'b'
+"""
+
+
+STREAM_ALIGNED_AVERAGES_SQL = f"""
+SELECT day, a_ma1, a_ma10, a_ma40, b_ma1, b_ma10, b_ma40 FROM ({_aligned_sql()})
+"""
+
+STREAM_TRADE_SIGNALS_SQL = f"""
+WITH al AS ({_aligned_sql()}),
+f AS (SELECT day, a_ma10 > a_ma40 AS a_up, b_ma10 > b_ma40 AS b_up,
+             lag(a_ma10 > a_ma40) OVER (ORDER BY day) AS a_prev, lag(b_ma10 > b_ma40) OVER (ORDER BY day) AS b_prev,
+             CAST(a_price * 10000 AS HUGEINT) AS au, CAST(b_price * 10000 AS HUGEINT) AS bu FROM al)
+SELECT day, 'XAAA' AS symbol, CASE WHEN a_up THEN 'buy' ELSE 'sell' END AS side,
+       CAST(1000 AS DECIMAL(18,2)) AS shares
+FROM f WHERE a_prev IS NOT NULL AND a_up <> a_prev
+UNION ALL
+SELECT day, 'XAAB', CASE WHEN b_up THEN 'buy' ELSE 'sell' END,
+       CASE WHEN bu <> 0 THEN CAST(((au * 100000 * 2 + bu) // (2 * bu)) AS DECIMAL(38,0)) / 100 END::DECIMAL(18,2)
+FROM f WHERE b_prev IS NOT NULL AND b_up <> b_prev
+"""

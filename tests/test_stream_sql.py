@@ -12,3 +12,12 @@ def test_stream_sql(spark, sf001):
             assert_same_rows(job(spark, sf001).collect(), duck_rows(sql, sf001))
         except AssertionError as e:
             raise AssertionError(f"{job.__name__}: {e}") from e
+
+
+def test_pair_stream_sql(spark, sf001):
+    for job, sql in [(streams.stream_aligned_averages, streams.STREAM_ALIGNED_AVERAGES_SQL),
+                     (streams.stream_trade_signals, streams.STREAM_TRADE_SIGNALS_SQL)]:
+        try:
+            assert_same_rows(job(spark, sf001).collect(), duck_rows(sql, sf001))
+        except AssertionError as e:
+            raise AssertionError(f"{job.__name__}: {e}") from e
