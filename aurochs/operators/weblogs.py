@@ -85,3 +85,19 @@ def requests_per_hour(lines: DataFrame) -> DataFrame:
     return (request_hours(lines).groupBy("hour")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(F.col("status").startswith("4"), 1)).alias("n_client_errors")))
+
+
+def bytes_per_status(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Requests and bytes served per status class of well-formed lines; a
+    bytes field of ``-`` counts as 0, any other non-number as unknown."""
+    words = shell_words(F.col(line))
+    parsed = (lines.where(shell_balanced(F.col(line)))
+              .select(words.alias("_w"))
+              .where(F.size("_w") == LOG_FIELDS)
+              .select(status_class(shell_unquote(F.get(F.col("_w"), 6))).alias("status_class"),
+                      shell_unquote(F.get(F.col("_w"), 7)).alias("_b")))
+    size = F.when(F.col("_b") == "-", F.lit(0).cast("long")).otherwise(F.col("_b").try_cast("long"))
+    return (parsed.where(F.col("status_class").isNotNull())
+            .groupBy("status_class")
+            .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("bytes"),
+                 F.count(F.when(size.isNull(), 1)).alias("n_unknown_bytes")))

@@ -125,3 +125,25 @@ SELECT date_trunc('hour', try_strptime(regexp_replace(t, '^\\[', '') || ' ' || r
        count(*) AS n, count(*) FILTER (WHERE starts_with(status, '4')) AS n_client_errors
 FROM f GROUP BY 1
 """
+
+
+def weblog_bytes_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes served per status class."""
+    return ops.bytes_per_status(read_table(spark, data_dir, "access_log_lines", spread=True))
+
+
+WEBLOG_BYTES_PER_STATUS_SQL = f"""
+WITH w AS (
+  SELECT regexp_extract_all(line, '{_q(_WORD)}') AS w FROM access_log_lines
+  WHERE regexp_full_match(line, '{_q(_LINE)}')
+), f AS (
+  SELECT {_unquote_sql('w[7]')} AS status, {_unquote_sql('w[8]')} AS b FROM w WHERE len(w) = 11
+), g AS (
+  SELECT substr(status, 1, 1) || '00-' || substr(status, 1, 1) || '99' AS status_class,
+         CASE WHEN b = '-' THEN 0 ELSE TRY_CAST(b AS BIGINT) END AS size
+  FROM f WHERE status <> ''
+)
+SELECT status_class, count(*) AS n, coalesce(sum(size), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE size IS NULL) AS n_unknown_bytes
+FROM g GROUP BY 1
+"""
