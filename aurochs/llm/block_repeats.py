@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aurochs.llm.rolling import inside, prefix_sums, rolling_hashes, slabs, utf8, word_hashes, words
-from aurochs.llm.shared_keys import answered, ask, firsts, in_groups, look_up, short_keys
+from aurochs.llm.shared_keys import answered, ask, firsts, in_groups, look_up, opened, short_keys
 
 NONE = np.iinfo(np.int64).max
 
 
 def _parts(table: pa.Table):
     """Runs of a group's documents: ids, word bounds and prefix sums."""
-    data, offsets = utf8(table["text"])
+    data, offsets = utf8(opened(table))
     ids = table["doc_id"].to_numpy()
     for first, end in slabs(offsets):
         part, bounds = data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
@@ -84,7 +84,7 @@ def remove_repeated_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                  for first, ids, word_at, sums in _parts(table)]
         own = firsts(np.concatenate([np.zeros(0, np.uint64), *(x[5] for x in found)]),
                      np.concatenate([np.zeros(0, np.int64), *(x[4] for x in found)]))
-        texts = table["text"].to_pylist()
+        texts = opened(table).to_pylist()
         n_words, removed, kept = [], [], []
         for first, ids, word_at, at, owner, hashes in found:
             earlier = np.minimum(look_up(own, hashes, NONE), look_up(known, hashes, NONE)) < owner

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, functions as F
 from aurochs.llm.components import components
 from aurochs.llm.rolling import (BYTE_VALUES, LOWER, inside, mix, prefix_sums, rolling_hashes, slabs, utf8,
                                  window_hashes, word_hashes, words)
-from aurochs.llm.shared_keys import answered, ask, in_groups, look_up, short_keys
+from aurochs.llm.shared_keys import answered, ask, in_groups, look_up, opened, short_keys
 from aurochs.session import checkpoint_root
 
-ORDERS = 3
+ORDERS = 2
+STARS = 5
 FEATURES = ("doc_id long, n_shingles long, sig1 long, sig2 long, tokens binary, "
-            "prefixes array<array<long>>")
+            "prefixes array<array<int>>")
 
 
 def shingle_sets(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,11 +53,11 @@ def _features(groups: DataFrame, parts: int, width: int, percent: int) -> DataFr
     shingles occur in other documents for any link, the set and its prefixes."""
 
     def counted(table: pa.Table):
-        _, hashes = shingle_sets(table["text"], width)
+        _, hashes = shingle_sets(opened(table), width)
         return np.unique(short_keys(hashes, parts), return_counts=True)
 
     def described(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        owner, hashes = shingle_sets(texts["text"], width)
+        owner, hashes = shingle_sets(opened(texts), width)
         short = short_keys(hashes, parts)
         own, inverse, counts = np.unique(short, return_inverse=True, return_counts=True)
         spread = np.maximum(look_up(answered(answers), own, 0), counts)[inverse]
@@ -73,10 +74,10 @@ def _features(groups: DataFrame, parts: int, width: int, percent: int) -> DataFr
             mine, freq = hashes[at[i]:at[i + 1]], spread[at[i]:at[i + 1]]
             keep = len(mine) - (-(-percent * len(mine) // 100)) + 1
             tokens[i] = mine.tobytes()
-            prefixes[i] = [mine[np.lexsort((mix(mine + np.uint64(k)), freq))[:keep]].view(np.int64)
+            prefixes[i] = [mine[np.lexsort((mix(mine + np.uint64(k)), freq))[:keep]].astype(np.uint32).view(np.int32)
                            for k in range(ORDERS)]
         return pa.table(rows | {"tokens": pa.array(tokens, pa.binary()),
-                                "prefixes": pa.array(prefixes, pa.list_(pa.list_(pa.int64())))})
+                                "prefixes": pa.array(prefixes, pa.list_(pa.list_(pa.int32())))})
 
     answers = ask(groups, counted, np.add)
     return groups.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(described, FEATURES)
@@ -95,7 +96,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(100 * same >= percent * (sizes - same)))
 
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("rep").alias(side), F.col("n").alias(f"n_{side}"),
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                        F.col("tokens").alias(f"tokens_{side}"),
                                        F.col("prefixes").alias(f"prefixes_{side}")), side)
     passed = F.col("n_a") * 100 >= F.col("n_b") * percent
@@ -106,6 +107,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _stars(tokens: DataFrame, turn: int) -> DataFrame:
+    """One partner for each class: the one that most of its prefix tokens name,
+    where a token names one of its classes, another each turn."""
+    named = tokens.groupBy("token").agg(F.min_by(F.struct(F.col("rep").alias("a"), F.col("component").alias("of")),
+                                                 F.xxhash64("rep", F.lit(turn))).alias("named"))
+    return (tokens.join(named, "token").where(F.col("component") != F.col("named.of"))
+            .groupBy(F.col("rep").alias("b"), "named.a").count().groupBy("b").agg(F.max_by("a", "count").alias("a")))
+
+
+def _all_pairs(tokens: DataFrame) -> DataFrame:
+    """Every two classes of different components that share a prefix token."""
+    other = tokens.select("token", F.col("rep").alias("b"), F.col("component").alias("other"))
+    return (tokens.withColumnRenamed("rep", "a").join(other, "token")
+            .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other"))).select("a", "b").distinct())
+
+
 def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                        percent: int = 80) -> DataFrame:
     """Group documents by links between similar texts: one row
@@ -114,10 +131,10 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     Documents link if ``100 * intersection >= percent * union`` of their sets of
     distinct ``width``-word shingles.  Documents with equal sets form one class
-    and only classes are compared.  Within the documents that share a prefix
-    token, each class is first compared with one other; afterwards every pair of
-    classes that is not yet in one component is compared, so no component is
-    split and a large group of copies needs few comparisons.
+    and only classes are compared.  Among those that share a prefix token, each
+    class is first compared with one other, a few times over; afterwards every
+    pair that is still in different components is compared.  So no component is
+    split, and a large group of near copies needs few comparisons.
 
     A null or blank text has no shingles and links with nothing.  Rows without
     an id are left out; equal rows each get their result; other columns are
@@ -125,29 +142,32 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     checkpoint_root(docs.sparkSession)
     groups, parts = in_groups(docs, doc_id, text)
     features = _features(groups, parts, width, percent).checkpoint()
-    sets = (features.where(F.col("tokens").isNotNull()).groupBy("sig1", "sig2")
-            .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens"),
-                 F.first("prefixes").alias("prefixes")).checkpoint())
-    tokens = sets.select("rep", F.explode(F.col("prefixes")[0]).alias("token"))
-    centres = (tokens.groupBy("token").agg(F.min("rep").alias("a"), F.max("rep").alias("last"))
-               .where("a < last").select("token", "a"))
-    nearest = (tokens.join(centres, "token").where("a < rep").groupBy("rep", "a").count()
-               .groupBy("rep").agg(F.max_by("a", "count").alias("a")).select("a", F.col("rep").alias("b")))
-    links = _linked(nearest, sets, percent).checkpoint()
-    found = components(links)
-
-    labels = tokens.join(found, tokens["rep"] == found["node"], "left").select(
-        "token", "rep", F.coalesce("component", "rep").alias("component"))
-    open_tokens = (labels.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    sets = features.where(F.col("tokens").isNotNull())
+    classes = sets.groupBy("sig1", "sig2").agg(F.min("doc_id").alias("rep")).checkpoint()
+    tokens = (sets.select(F.col("doc_id").alias("rep"), F.col("prefixes")[0].alias("prefix"))
+              .join(classes.select("rep"), "rep", "left_semi").select("rep", F.explode("prefix").alias("token"))
+              .distinct().checkpoint())
+    links = found = None
+    for turn in range(STARS + 1):
+        if found is not None:
+            tokens = tokens.join(found, tokens["rep"] == found["node"], "left").select(
+                "token", "rep", F.coalesce("component", "rep").alias("component"))
+        else:
+            tokens = tokens.withColumn("component", F.col("rep"))
+        several = (tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("token"))
-    left = labels.join(open_tokens, "token").checkpoint()
-    other = left.select("token", F.col("rep").alias("b"), F.col("component").alias("other"))
-    rest = (left.withColumnRenamed("rep", "a").join(other, "token")
-            .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other"))).select("a", "b").distinct())
-    links = links.union(_linked(rest, sets, percent)).checkpoint()
-    found = components(links)
-
-    classes = sets.join(found, sets["rep"] == found["node"], "left").select(
+        tokens = tokens.join(several, "token").checkpoint()
+        if tokens.isEmpty():
+            break
+        pairs = (_stars(tokens, turn) if turn < STARS else _all_pairs(tokens)).checkpoint()
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        new = _linked(pairs, sets.join(ids, "doc_id", "left_semi"), percent)
+        links = (new if links is None else links.union(new)).checkpoint()
+        found, tokens = components(links), tokens.select("token", "rep")
+    if found is None:
+        return features.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+
+    classes = classes.join(found, classes["rep"] == found["node"], "left").select(
         "sig1", "sig2", F.coalesce("component", "rep").alias("component"))
     return (features.select("doc_id", "n_shingles", "sig1", "sig2").join(classes, ["sig1", "sig2"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

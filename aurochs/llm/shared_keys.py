@@ -12,10 +12,11 @@ when a later step decides) or *wide* (the whole 64-bit hash)."""
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 GROUP_BYTES = 4 << 20
@@ -25,16 +26,41 @@ FIELDS = pa.schema([("part", pa.int32()), ("grp", pa.int32()), ("keys", pa.binar
 HALF = np.uint64(32)
 
 
-def in_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-              group_bytes: int = GROUP_BYTES) -> tuple[DataFrame, int]:
-    """``(grp, doc_id, text)`` and the number of key ranges that suits the size."""
+def in_groups(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
+    """``(grp, doc_id, text)`` and the number of key ranges that suits the size.
+    Texts travel compressed; :func:`opened` restores them."""
     size = docs.agg(F.sum(F.octet_length(text)).alias("n"), F.count(F.lit(1)).alias("rows")).first()
     total = (size["n"] or 0) + 16 * size["rows"]
-    groups = max(1, math.ceil(total / group_bytes))
+    groups = max(1, math.ceil(total / GROUP_BYTES))
     picked = docs.where(F.col(doc_id).isNotNull()).select(
         F.pmod(F.xxhash64(doc_id), F.lit(groups)).cast("int").alias("grp"),
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return picked, max(64, math.ceil(total / PART_BYTES))
+
+    def pack(batches: Iterator[pa.RecordBatch]):
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
+                texts = [packer.compress((t or "").encode()) for t in rows["text"].to_pylist()]
+                yield pa.record_batch([rows["grp"], rows["doc_id"], pa.array(texts, pa.binary())], names=rows.schema.names)
+
+    return picked.mapInArrow(pack, "grp int, doc_id long, text binary"), max(64, math.ceil(total / PART_BYTES))
+
+
+def opened(table: pa.Table) -> pa.Array:
+    """The texts of a group's table."""
+    unpacker = zstandard.ZstdDecompressor()
+    return pa.array([unpacker.decompress(t) for t in table["text"].to_pylist()], pa.binary()).cast(pa.string())
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Integers with equal bytes side by side, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -55,17 +81,19 @@ def packed(grp: int, keys: np.ndarray, vals: np.ndarray, parts: int | None = Non
     body = keys if parts else keys.astype(np.uint32)
     vals = np.ascontiguousarray(vals, dtype=np.int64)
     return pa.table([part[cuts].astype(np.int32), np.full(len(cuts), grp, np.int32),
-                     pa.array([body[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                     pa.array([vals[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())], schema=FIELDS)
+                     pa.array([to_planes(np.diff(body[a:b], prepend=body.dtype.type(0))) for a, b in zip(cuts, ends)],
+                              pa.binary()),
+                     pa.array([to_planes(vals[a:b]) for a, b in zip(cuts, ends)], pa.binary())], schema=FIELDS)
 
 
 def unpacked(table: pa.Table, wide: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys, values and row numbers of packed rows."""
     if not table.num_rows:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    keys = [np.frombuffer(k, dtype=np.uint64 if wide else np.uint32) for k in table["keys"].to_pylist()]
+    kind = np.uint64 if wide else np.uint32
+    keys = [np.cumsum(from_planes(k, kind), dtype=kind) for k in table["keys"].to_pylist()]
     rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    vals = np.concatenate([np.frombuffer(v, dtype=np.int64) for v in table["vals"].to_pylist()])
+    vals = np.concatenate([from_planes(v, np.int64) for v in table["vals"].to_pylist()])
     keys = np.concatenate(keys)
     if not wide:
         keys = table["part"].to_numpy().astype(np.uint64)[rows] << HALF | keys

@@ -24,6 +24,7 @@ from aurochs.llm.shared_keys import answered, ask, firsts, in_groups, look_up, o
 NONE = np.iinfo(np.int64).max
 SEED_SHARE = 0.64
 TAG = 1 << 39
+SLAB = 1 << 18
 
 
 def common_extension(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
@@ -68,14 +69,14 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, classe
 
 
 def _seeds(data: np.ndarray, bounds: np.ndarray, length: int):
-    """Runs of neighbouring stretches with the same smallest seed: start, number
-    of stretches, seed hash and hash of the whole run, with the prefix sums."""
+    """Prefix sums, and runs of neighbouring stretches with the same smallest
+    seed: start, number of stretches, place and hash of the seed, hash of the run."""
     sums = prefix_sums(BYTE_VALUES[data])
     size = max(1, int(length * SEED_SHARE))
     hashes = rolling_hashes(sums, size)
     at = inside(bounds, length)
     if not len(at):
-        return sums, at, at, hashes[:0], hashes[:0]
+        return sums, at, at, at, hashes[:0], hashes[:0]
     low = np.uint64(len(hashes).bit_length())
     least, width, span = hashes >> low << low | np.arange(len(hashes), dtype=np.uint64), 1, length - size + 1
     while width < span:
@@ -84,7 +85,7 @@ def _seeds(data: np.ndarray, bounds: np.ndarray, length: int):
     place = (least[at] & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
     cuts = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 0) | (np.diff(at) != 1))))
     counts = np.diff(np.append(cuts, len(at)))
-    return sums, at[cuts], counts, hashes[place[cuts]], window_hashes(sums, at[cuts], counts + length - 1)
+    return sums, at[cuts], counts, place[cuts], hashes[place[cuts]], window_hashes(sums, at[cuts], counts + length - 1)
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -106,11 +107,11 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def runs(table: pa.Table) -> list[tuple]:
         data, offsets = utf8(opened(table))
         ids, found = table["doc_id"].to_numpy(), []
-        for first, end in slabs(offsets):
+        for first, end in slabs(offsets, SLAB):
             part, bounds = data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
-            sums, at, counts, seeds, whole = _seeds(part, bounds, length)
+            sums, at, counts, place, seeds, whole = _seeds(part, bounds, length)
             owner = ids[first:end][np.searchsorted(bounds, at, side="right") - 1] if len(at) else at
-            found.append((first, bounds, part, sums, at, counts, short_keys(seeds, parts), whole, owner))
+            found.append((bounds, part, sums, at, counts, place, short_keys(seeds, parts), whole, owner))
         return found
 
     def by_seed(found: list[tuple]):
@@ -131,24 +132,28 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def send_seeds(table: pa.Table):
         return by_seed(runs(table))[:2]
 
-    def suspects(table: pa.Table, answers: pa.Table):
+    def suspects(table: pa.Table, answers: pa.Table, sort: bool):
         """Per run of documents: runs that are alike wherever their seed occurs,
         and the single stretches of the other shared runs."""
         found = runs(table)
         seeds, tags, shared, mixed = by_seed(found)
         totals = look_up(answered(answers), seeds, 0)
         shared, mixed = shared | (totals > 0), mixed | (totals % np.maximum(tags, 1) != 0)
-        for _, bounds, part, sums, at, counts, keys, whole, owner in found:
-            place = np.searchsorted(seeds, keys)
-            alike, apart = np.flatnonzero(shared[place] & ~mixed[place]), np.flatnonzero(shared[place] & mixed[place])
+        for bounds, part, sums, at, counts, place, keys, whole, owner in found:
+            known = np.searchsorted(seeds, keys)
+            alike, apart = np.flatnonzero(shared[known] & ~mixed[known]), np.flatnonzero(shared[known] & mixed[known])
             each = np.repeat(apart, counts[apart])
             step = np.arange(len(each)) - np.repeat(np.cumsum(counts[apart]) - counts[apart], counts[apart])
+            starts = at[each] + step
+            # Equal stretches hold the seed at the same distance from their start.
+            classes = mix(keys[each] + (place[each] - starts).astype(np.uint64))
             yield (bounds, part, (at[alike], counts[alike] + length - 1, whole[alike], owner[alike]),
-                   _classes(part, sums, at[each] + step, keys[each], owner[each], length))
+                   _classes(part, sums, starts, classes, owner[each], length) if sort else
+                   (starts, None, window_hashes(sums, starts, length), owner[each]))
 
     def send_stretches(table: pa.Table, answers: pa.Table):
         keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for _, _, alike, apart in suspects(table, answers):
+        for _, _, alike, apart in suspects(table, answers, sort=False):
             keys += [alike[2], apart[2]]
             owners += [alike[3], apart[3]]
         return firsts(np.concatenate(keys), np.concatenate(owners))
@@ -156,7 +161,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         second = pc.less(answers["part"], 0)
         known = answered(answers.filter(second), wide=True)
-        found = list(suspects(table, answers.filter(pc.invert(second))))
+        found = list(suspects(table, answers.filter(pc.invert(second)), sort=True))
         own = firsts(np.concatenate([np.zeros(0, np.uint64), *(x[2] for f in found for x in f[2:])]),
                      np.concatenate([np.zeros(0, np.int64), *(x[3] for f in found for x in f[2:])]))
         sizes, removed, kept = [], [], []
@@ -183,12 +188,13 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
 
-def _classes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, seeds: np.ndarray, owner: np.ndarray, length: int):
+def _classes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, classes: np.ndarray, owner: np.ndarray,
+             length: int):
     """Stretches in suffix order: start, size, key and owner.  Neighbours with a
     full common extension get one key, once their bytes agree as well."""
-    by_seed = np.argsort(seeds, kind="stable")
-    starts, owner = starts[by_seed], owner[by_seed]
-    order = sort_suffixes(data, sums, starts, seeds[by_seed], length)
+    grouped = np.argsort(classes, kind="stable")
+    starts, owner = starts[grouped], owner[grouped]
+    order = sort_suffixes(data, sums, starts, classes[grouped], length)
     starts, owner = starts[order], owner[order]
     keys = window_hashes(sums, starts, np.full(len(starts), length))
     same = np.flatnonzero(keys[1:] == keys[:-1])
