@@ -65,24 +65,9 @@ def file_lines(content) -> Column:
             .otherwise(parts))
 
 
-def drop_words(words, stop_words: list[str]) -> Column:
-    """Remove the given words from an array, keeping order and repeats.
-
-    ``stop_words`` is a bounded lookup list; ``isin`` over a long literal list
-    is planned as a hash-set membership test (``InSet``)."""
-    words = _col(words)
-    if not stop_words:
-        return words
-    return F.filter(words, lambda w: ~w.isin(list(stop_words)))
-
-
-def clean_text(text, stop_words: list[str] | None = None) -> Column:
-    """Lower-cased letter-only text: asides deleted, stop words removed,
-    words joined by one space."""
-    words = tokenize(text, "clean")
-    if stop_words:
-        words = drop_words(words, stop_words)
-    return F.array_join(words, " ")
+def clean_text(text) -> Column:
+    """Lower-cased letter-only text: asides deleted, words joined by one space."""
+    return F.array_join(tokenize(text, "clean"), " ")
 
 
 def file_stem(path) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aurochs.functions.datetime import time_of_day
 from aurochs.functions.numeric import round_ratio
-from aurochs.operators.relational import broadcast_checked, top_k
+from aurochs.operators.relational import top_k
 
 # Field positions (0-based) of the pipe-delimited record that the reports use.
 FLIGHT_LAYOUT = [
@@ -80,7 +80,7 @@ def delay_by_carrier(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     agg = (_both_delays(flights).groupBy("carrier")
            .agg(F.sum(F.col("dep_delay").cast("long") + F.col("arr_delay")).alias("_s"),
                 F.count(F.lit(1)).alias("_n")))
-    named = agg.join(broadcast_checked(carriers), agg.carrier == carriers.code)
+    named = agg.join(carriers, agg.carrier == carriers.code)
     return (named.select("carrier", "name", round_ratio(F.col("_s"), F.col("_n") * 2, 2)
                          .alias("avg_delay"))
             .orderBy("avg_delay", "carrier"))
@@ -120,7 +120,7 @@ def delay_by_airport(flights: DataFrame, airports: DataFrame, k: int = 20) -> Da
                         (F.col("sa") / F.col("ca")).alias("avg_arr_delay"),
                         round_ratio(num, den, 2).alias("total_delay"))
     names = airport_names(airports)
-    named = scored.join(broadcast_checked(names), scored.code == names.iata_code)
+    named = scored.join(names, scored.code == names.iata_code)
     ranked = top_k(named, k, [F.col("total_delay").desc(), F.col("iata_code"), F.col("name")])
     return ranked.select("rank", "iata_code", "name", "avg_dep_delay", "avg_arr_delay", "total_delay")
 
@@ -132,7 +132,7 @@ def busiest_airports(flights: DataFrame, airports: DataFrame, k: int = 5) -> Dat
            .agg(F.count("dep").alias("departures"), F.count("arr").alias("arrivals"))
            .where((F.col("departures") > 0) & (F.col("arrivals") > 0)))
     names = airport_names(airports)
-    named = (agg.join(broadcast_checked(names), agg.code == names.iata_code)
+    named = (agg.join(names, agg.code == names.iata_code)
              .withColumn("total", F.col("departures") + F.col("arrivals")))
     ranked = top_k(named, k, [F.col("total").desc(), F.col("iata_code"), F.col("name")])
     return ranked.select("rank", "iata_code", "name", "departures", "arrivals", "total")

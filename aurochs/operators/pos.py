@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from aurochs.functions.numeric import rate_per_1000
 from aurochs.functions.postag import PENN_TAGS, pos_tag
-from aurochs.functions.text import drop_words, path_title, tokenize
+from aurochs.functions.text import path_title, tokenize
 from aurochs.operators.relational import coefficient_of_variation
+from aurochs.operators.text import without_stopwords
 
 CLASSES = ["NN", "VB", "JJ", "RB"]
 
 
-def cleaned_stories(files: DataFrame, stop_words: list[str], prefix: str = "stories/") -> DataFrame:
+def cleaned_stories(files: DataFrame, stop_words: DataFrame, prefix: str = "stories/") -> DataFrame:
     """``(path, title, words)``: each story's cleaned words in order."""
-    words = drop_words(tokenize(F.col("content"), "clean"), stop_words)
-    return (files.where(F.col("path").startswith(prefix))
-            .select("path", path_title(F.col("path")).alias("title"), words.alias("words")))
+    stories = files.where(F.col("path").startswith(prefix)).select(
+        "path", path_title(F.col("path")).alias("title"), tokenize(F.col("content"), "clean").alias("words"))
+    return without_stopwords(stories, stop_words)
 
 
 def tagged_words(stories: DataFrame):

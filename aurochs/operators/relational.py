@@ -5,33 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-# Lookup tables (lexicons, stop lists, code lists) are broadcast only when a
-# bounded probe proves they are small; otherwise the planner's shuffle join is
-# kept.  Sides that are aggregates of large inputs are not probed (that would
-# compute them twice): AQE broadcasts them from their actual size at run time.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Reads at most
-    ``max_rows + 1`` rows, so the probe stays cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven small, else ``df`` unchanged so the
-    join falls back to a shuffle join (and AQE may still broadcast it)."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def collect_bounded(df: DataFrame, column: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list:
-    """Values of one column of a small lookup table, for use as a literal set.
-    Refuses tables above ``max_rows`` rather than pulling them to the driver."""
-    rows = df.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup table has more than {max_rows} rows")
-    return [r[0] for r in rows]
-
 
 def sum_by_key(pairs: DataFrame, key: str = "key", value: str = "value",
                out: str = "value") -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aurochs.functions.datetime import from_utc_wall
 from aurochs.functions.hashing import hash_bucket, loglog_bucket, loglog_zeros
-from aurochs.operators.relational import collect_bounded
 from aurochs.session import checkpoint_root
 
 LOGLOG_BITS = 4
@@ -157,7 +156,7 @@ def bloom_slots(words: DataFrame, word: str = "word", num_slots: int = BLOOM_SLO
 def bloom_bits(slots: DataFrame, num_slots: int = BLOOM_SLOTS) -> str:
     """The filter as a string of ``num_slots`` 0/1 characters.  Its size is
     fixed by ``num_slots``, whatever the data, so it ships with the plan."""
-    set_slots = set(collect_bounded(slots, "slot", max_rows=num_slots))
+    set_slots = {row["slot"] for row in slots.select("slot").collect()}
     return "".join("1" if i in set_slots else "0" for i in range(num_slots))
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurochs.functions.text import drop_words, path_author, path_title, tokenize
-from aurochs.operators.relational import broadcast_checked, sum_by_key
+from aurochs.functions.text import path_author, path_title, tokenize
+from aurochs.operators.relational import sum_by_key
 from aurochs.session import checkpoint_root
 
 SPEECH_PREFIX = "speeches/"
@@ -54,10 +54,22 @@ def word_count_whitespace(lines: DataFrame, value: str = "line") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def clean_corpus(files: DataFrame, stop_words: list[str]) -> DataFrame:
+def without_stopwords(texts: DataFrame, stop_words: DataFrame, key: str = "path",
+                      words: str = "words") -> DataFrame:
+    """``texts`` with the words of ``stop_words(word)`` taken out of the array
+    ``words``, order and repeats kept.  The list may have any length: it is
+    joined with the words.  A text that loses every word keeps an empty array."""
+    placed = texts.select(key, F.posexplode(words).alias("_pos", "word"))
+    kept = (placed.join(stop_words.select("word"), "word", "left_anti").groupBy(key)
+            .agg(F.array_sort(F.collect_list(F.struct("_pos", "word")))["word"].alias("_kept")))
+    return (texts.drop(words).join(kept, key, "left")
+            .withColumn(words, F.coalesce("_kept", F.array().cast("array<string>"))).drop("_kept"))
+
+
+def clean_corpus(files: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Cleaned, letter-only text of each file with stop words removed."""
-    words = drop_words(tokenize(F.col("content"), "clean"), stop_words)
-    return (files.select("path", words.alias("_w"))
+    words = tokenize(F.col("content"), "clean")
+    return (without_stopwords(files.select("path", words.alias("_w")), stop_words, words="_w")
             .select("path", F.array_join("_w", " ").alias("clean_text"),
                     F.size("_w").cast("long").alias("n_words")))
 
@@ -77,7 +89,7 @@ def words_by_length(files: DataFrame) -> DataFrame:
 def token_scores(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Tokens (column ``word``) that are lexicon words, with their score; the
     lexicon is a size-checked broadcast, so tokens are not shuffled."""
-    return tokens.join(broadcast_checked(lexicon.select("word", "score")), "word")
+    return tokens.join(lexicon.select("word", "score"), "word")
 
 
 def document_valences(files: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -100,7 +112,7 @@ def sentiment_by_author(files: DataFrame, lexicon: DataFrame,
     With a stop list, stop words never score: they are removed from the lexicon
     (two small tables) instead of from the token stream."""
     if stop_words is not None:
-        lexicon = lexicon.join(broadcast_checked(stop_words.select("word")), "word", "left_anti")
+        lexicon = lexicon.join(stop_words.select("word"), "word", "left_anti")
     toks = speeches(files).select("author", F.explode(tokenize(F.col("content"), "clean"))
                                   .alias("word"))
     scored = token_scores(toks, lexicon)
@@ -119,7 +131,7 @@ def tfidf(docs: DataFrame, stop_words: DataFrame, group: str = "author") -> Data
     terms = (docs.select(group, "path", F.explode(tokenize(F.col("content"), "alnum"))
                          .alias("term"))
              .where(F.length("term") > 1)
-             .join(broadcast_checked(stop_words.select(F.col("word").alias("term"))),
+             .join(stop_words.select(F.col("word").alias("term")),
                    "term", "left_anti"))
     # Term counts feed both the document frequencies and the weights; they
     # are written once to the checkpoint folder so the text is tokenized once.

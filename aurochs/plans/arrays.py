@@ -20,6 +20,11 @@ def order_line_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.line_zip(lineitems(spark, data_dir))
 
 
+def array_flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integers of each nested list, in order."""
+    return ops.flatten_nested(read_table(spark, data_dir, "nested_lists"))
+
+
 ORDER_QUANTITY_FOLDS_SQL = """
 WITH q AS (SELECT l_orderkey, list_sort(list(CAST(trunc(l_quantity) AS BIGINT)) FILTER (WHERE l_quantity IS NOT NULL)) AS quantities
            FROM lineitem GROUP BY 1),

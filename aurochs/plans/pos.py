@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aurochs.operators import pos as ops
-from aurochs.operators.relational import collect_bounded
 from aurochs.plans.text import corpus, stopwords
 
 
 def stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    stop = collect_bounded(stopwords(spark, data_dir), "word")
-    return ops.cleaned_stories(corpus(spark, data_dir), stop)
+    return ops.cleaned_stories(corpus(spark, data_dir), stopwords(spark, data_dir))
 
 
 def story_pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:

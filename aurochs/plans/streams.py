@@ -1,6 +1,6 @@
 """Streaming jobs: each reads its table as a stream, runs it to the end of the
-available input under a fresh checkpoint in the session's checkpoint folder,
-and returns the final result read back from the job's sink."""
+available input and returns the final result read back from the job's sink.  Given the ``state`` folder
+of an earlier run, a job goes on where that run stopped."""
 
 from __future__ import annotations
 
@@ -16,57 +16,56 @@ from aurochs.streaming import jobs
 from aurochs.streaming.io import stream_table
 
 
-def _paths(spark: SparkSession, name: str):
-    root = scratch_path(spark, "streams", name)
+def _paths(spark: SparkSession, name: str, state: str | None):
+    """Sink and checkpoint of a job: under ``state`` if given, so that a later
+    call with the same folder resumes, else in a fresh folder."""
+    root = state or scratch_path(spark, "streams", name)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "word_count")
+def stream_word_count(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    out, ckpt = _paths(spark, "word_count", state)
     return jobs.run_word_count(stream_table(spark, data_dir, "corpus_files"), out, ckpt)
 
 
-def stream_bloom_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "bloom_filter")
+def stream_bloom_filter(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    out, ckpt = _paths(spark, "bloom_filter", state)
     bits = sketch_ops.bloom_bits(bloom_build(spark, data_dir))
     return jobs.run_bloom_filter(stream_table(spark, data_dir, "corpus_files"), bits, out, ckpt)
 
 
-def stream_duplicates_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "duplicates_per_user")
+def stream_duplicates_per_user(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    out, ckpt = _paths(spark, "duplicates_per_user", state)
     return jobs.run_duplicates_per_user(stream_table(spark, data_dir, "click_lines"),
                                         SAMPLE_A, SAMPLE_B, out, ckpt)
 
 
-def stream_loglog_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "loglog_distinct")
+def stream_loglog_distinct(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    out, ckpt = _paths(spark, "loglog_distinct", state)
     return jobs.run_loglog_distinct(stream_table(spark, data_dir, "click_lines"), out, ckpt)
 
 
-def _ticks(spark: SparkSession, data_dir: str, name: str, symbols=None) -> DataFrame:
-    out, ckpt = _paths(spark, name)
+def _ticks(spark: SparkSession, data_dir: str, name: str, state: str | None, symbols=None) -> DataFrame:
+    out, ckpt = _paths(spark, name, state)
     return jobs.run_daily_ticks(stream_table(spark, data_dir, "price_bars"), out, ckpt, symbols)
 
 
-def stream_daily_price_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.daily_avg(_ticks(spark, data_dir, "daily_price_avg"))
+def stream_daily_price_avg(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    return jobs.daily_avg(_ticks(spark, data_dir, "daily_price_avg", state))
 
 
-def stream_sliding_price_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding 10- and 40-day means computed in the stream (daily ticks, then
-    one 40-day sliding window), closed at the end of the input."""
-    root = scratch_path(spark, "streams", "sliding_price_avg")
-    return jobs.run_sliding(stream_table(spark, data_dir, "price_bars"),
-                            os.path.join(root, "run"), os.path.join(root, "checkpoint"))
+def stream_sliding_price_avg(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Sliding 10- and 40-day means of the daily ticks."""
+    return jobs.sliding_avg(_ticks(spark, data_dir, "sliding_price_avg", state))
 
 
-def stream_aligned_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    ticks = _ticks(spark, data_dir, "aligned_averages", [ANCHOR, OTHER])
+def stream_aligned_averages(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    ticks = _ticks(spark, data_dir, "aligned_averages", state, [ANCHOR, OTHER])
     return jobs.aligned_averages(ticks, ANCHOR, OTHER)
 
 
-def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "trade_signals")
+def stream_trade_signals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    out, ckpt = _paths(spark, "trade_signals", state)
     result = jobs.run_trade_signals(stream_table(spark, data_dir, "price_bars"), ANCHOR, OTHER, out, ckpt)
     return result.select("day", "symbol", "side", "shares")
 

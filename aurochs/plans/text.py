@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurochs.operators import text as ops
-from aurochs.operators.relational import collect_bounded
 from aurochs.sources.sinks import sink_key_value, sink_sorted_text
+from aurochs.sources.archives import expand_archives
 from aurochs.sources.tables import read_table
 from aurochs.sources.text import corpus_lines, parse_lexicon, parse_stopwords
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_files", spread=True)
+    return read_table(spark, data_dir, "corpus_files")
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,12 @@ def corpus_path_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned text of each file, stop words removed."""
-    stop = collect_bounded(stopwords(spark, data_dir), "word")
-    return ops.clean_corpus(corpus(spark, data_dir), stop)
+    return ops.clean_corpus(corpus(spark, data_dir), stopwords(spark, data_dir))
+
+
+def corpus_archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text file inside the stored archives."""
+    return expand_archives(read_table(spark, data_dir, "corpus_archives"))
 
 
 def words_by_length(spark: SparkSession, data_dir: str) -> DataFrame:

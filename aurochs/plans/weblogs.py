@@ -10,7 +10,7 @@ from aurochs.sources.tables import read_table
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_access_log(read_table(spark, data_dir, "access_log_lines", spread=True))
+    return ops.parse_access_log(read_table(spark, data_dir, "access_log_lines"))
 
 
 def weblog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ FROM c ORDER BY n DESC, ip DESC LIMIT 5
 
 def weblog_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic profile: well-formed requests and client errors per UTC hour."""
-    return ops.requests_per_hour(read_table(spark, data_dir, "access_log_lines", spread=True))
+    return ops.requests_per_hour(read_table(spark, data_dir, "access_log_lines"))
 
 
 WEBLOG_REQUESTS_PER_HOUR_SQL = f"""
@@ -129,7 +129,7 @@ FROM f GROUP BY 1
 
 def weblog_bytes_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes served per status class."""
-    return ops.bytes_per_status(read_table(spark, data_dir, "access_log_lines", spread=True))
+    return ops.bytes_per_status(read_table(spark, data_dir, "access_log_lines"))
 
 
 WEBLOG_BYTES_PER_STATUS_SQL = f"""

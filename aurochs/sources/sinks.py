@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 def sink_key_value(df: DataFrame, path: str, key: str, value: str,
                    mode: str = "overwrite") -> None:
-    """Write ``key TAB value`` part files (no header, no quoting)."""
-    (df.select(F.col(key).cast("string"), F.col(value).cast("string"))
-       .write.mode(mode).option("sep", "\t").option("quote", "")
-       .option("escape", "").option("header", "false").csv(path))
+    """Write ``key TAB value`` lines as they are: no header, quoting or trimming.
+    Nulls are written as empty text."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (key, value)]
+    df.select(F.concat_ws("\t", *parts).alias("value")).write.mode(mode).text(path)
 
 
 def read_key_value(spark: SparkSession, path: str) -> DataFrame:

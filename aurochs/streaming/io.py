@@ -13,8 +13,10 @@ from aurochs.sources.tables import table_path, table_schema
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream of its files."""
-    return stream_files(spark, table_path(data_dir, name) + "*",
+    """A stored table read as a stream of its files.  The source lists a pattern,
+    so the last letter is one that matches only itself."""
+    path = table_path(data_dir, name)
+    return stream_files(spark, f"{path[:-1]}[{path[-1]}]",
                         table_schema(spark, data_dir, name), max_files_per_trigger)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
-from aurochs.functions.datetime import add_days_exact, utc_day, utc_midnight
+from aurochs.functions.datetime import utc_day, utc_midnight
 from aurochs.functions.numeric import round_half_away_div
 from aurochs.functions.text import tokenize
 from aurochs.operators import sketches
@@ -287,78 +287,7 @@ def run_trade_signals(bars: DataFrame, anchor: str, other: str, root: str, check
     return log.result(spark)
 
 
-# --------------------------------------------- sliding windows inside the stream
-
-END_SYMBOL = "\u0000end-of-input"
-END_TIME = "2999-01-01 00:00:00"
-
-
-def tick_append_stream(bars: DataFrame) -> DataFrame:
-    """Daily ticks emitted once their day has closed (append mode), carrying
-    the event time ``t`` (the day's window time) for a downstream window."""
-    valid = bars.where(F.col("datetime").isNotNull() & F.col("Symbol").isNotNull()
-                       & F.col("open").isNotNull())
-    ticks = (valid.withWatermark("datetime", LATENESS)
-             .groupBy(F.col("Symbol").alias("symbol"), F.window("datetime", "1 day").alias("w"))
-             .agg(F.min(F.struct("datetime", "open")).alias("_f")))
-    return ticks.select("symbol", F.window_time("w").alias("t"),
-                        F.col("_f.open").cast(PRICE).alias("price"))
-
-
-def sliding_stream(bars: DataFrame, lengths=(10, 40)) -> DataFrame:
-    """Sliding means of the daily ticks, computed in the stream.
-
-    One sliding window of the longest length per start day holds every
-    shorter window with the same start: a tick belongs to the length-N window
-    starting at s when it is earlier than s + N days.  The state of a window
-    is its ticks, at most one per day, so at most ``max(lengths)`` small rows."""
-    ticks = tick_append_stream(bars)
-    longest = max(lengths)
-    held = (ticks.groupBy("symbol", F.window("t", f"{longest} days", "1 day").alias("w"))
-            .agg(F.collect_list(F.struct("t", "price")).alias("ticks")))
-
-    def length_row(n):
-        start = F.col("w.start")
-        inside = F.filter("ticks", lambda x: x["t"] < add_days_exact(start, n))
-        total = F.aggregate(inside, F.lit(0).cast("decimal(38,4)"), lambda acc, x: acc + x["price"])
-        return F.struct(F.lit(n).cast("int").alias("length_days"),
-                        F.try_divide(total.cast("double"), F.size(inside)).alias("avg_price"),
-                        F.size(inside).cast("long").alias("n_ticks"))
-
-    rows = F.array(*[length_row(n) for n in lengths])
-    # No filter on the end marker here: a filter on the symbol would be pushed
-    # below the watermark and drop the marker before it moves time.  The
-    # marker's own windows end after the watermark it sets, so never appear.
-    return (held.select("symbol", F.col("w.start").alias("window_start"), F.inline(rows))
-            .where(F.col("n_ticks") > 0)
-            .select("symbol", "length_days", "window_start",
-                    add_days_exact(F.col("window_start"), F.col("length_days")).alias("window_end"),
-                    "avg_price", "n_ticks"))
-
-
-def end_marker(spark, schema: StructType) -> DataFrame:
-    """One far-future row: read after the input, it moves the watermark past
-    every window, so all of them close."""
-    import datetime as dt
-    ts = dt.datetime.strptime(END_TIME, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
-    values = {"datetime": ts, "Symbol": END_SYMBOL, "open": 0.0}
-    return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
-
-
-def run_sliding(bars: DataFrame, root: str, checkpoint: str, close: bool = True,
-                lengths=(10, 40)) -> DataFrame:
-    """Run the sliding-window stream over the available input; with ``close``
-    an end-of-input marker then closes every window.  The marker arrives on a
-    second file source, so a run without it can be resumed later."""
-    from aurochs.streaming.io import stream_files
-    spark = bars.sparkSession
-    clock = os.path.join(root, "clock")
-    spark.createDataFrame([], bars.schema).write.mode("overwrite").parquet(os.path.join(clock, "start"))
-    source = bars.unionByName(stream_files(spark, os.path.join(clock, "*"), bars.schema))
-    out = os.path.join(root, "out")
-    stream = sliding_stream(source, lengths)
-    run_available(stream, checkpoint, output_mode="append", path=out)
-    if close:
-        end_marker(spark, bars.schema).write.mode("overwrite").parquet(os.path.join(clock, "end"))
-        run_available(stream, checkpoint, output_mode="append", path=out)
-    return spark.read.parquet(out)
+def run_sliding(bars: DataFrame, out: str, checkpoint: str, lengths=(10, 40)) -> DataFrame:
+    """Sliding means over the ticks that the stream has kept so far.  Bars that
+    arrive later are added by the next run with the same folders."""
+    return sliding_avg(run_daily_ticks(bars, out, checkpoint), lengths)

@@ -20,6 +20,13 @@ def test_key_value_skips_bad_values(spark, tmp_path):
     assert got == [("a", 3)]
 
 
+def test_key_value_lines_are_exact(spark, tmp_path):
+    out = str(tmp_path / "exact")
+    keys = ["", "  lead", 'a"b', "back\\slash", "trail ", "#x"]
+    sink_key_value(spark.createDataFrame([(k, "1") for k in keys], "key string, value string"), out, "key", "value")
+    assert sorted(r.key for r in read_key_value(spark, out).collect()) == sorted(keys)
+
+
 def test_csv_and_text_round_trip(spark, sf001, tmp_path):
     bars = prices.price_ingest(spark, sf001, out=str(tmp_path / "ingest"))
     back = spark.read.schema(bars.schema).option("header", "true").csv(str(tmp_path / "ingest" / "bars"))

@@ -9,7 +9,7 @@ def test_tags_and_classes_small(spark):
     files = spark.createDataFrame([("stories/A_TALE_1", "The quickly running dogs walked to a famous nation"),
                                    ("stories/EMPTY_2", ""), ("speeches/x/x_1.txt", "ignored")],
                                   "path string, content string")
-    st = ops.cleaned_stories(files, ["the", "a"])
+    st = ops.cleaned_stories(files, spark.createDataFrame([("the",), ("a",)], "word string"))
     tags = [(r.word, r.tag) for r in ops.pos_tags(st).orderBy("path", "pos").collect()]
     assert tags == [("quickly", "RB"), ("running", "VBG"), ("dogs", "NNS"), ("walked", "VBD"),
                     ("to", "TO"), ("famous", "JJ"), ("nation", "NN")]
@@ -36,7 +36,7 @@ def test_variation_matches_python(spark, sf001):
 
 def test_callers_tagger(spark):
     files = spark.createDataFrame([("stories/T_1", "alpha beta gamma")], "path string, content string")
-    st = ops.cleaned_stories(files, [])
+    st = ops.cleaned_stories(files, spark.createDataFrame([], "word string"))
 
     def upper_tagger(words):
         return ["NNP" if w.startswith("a") else "VB" for w in words]

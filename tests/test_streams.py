@@ -95,6 +95,20 @@ def test_sliding_windows_in_stream(spark, sf001, tmp_path):
     assert_same_rows(got.collect(), expected.collect())
 
 
+def test_sliding_windows_resume(spark, tmp_path):
+    schema = "datetime timestamp, open double, Symbol string"
+
+    def bars(day: str) -> None:
+        spark.sql(f"select timestamp'{day} 10:00:00Z' datetime, 5D open, 'S' Symbol").write.parquet(str(tmp_path / "in" / day))
+
+    bars("2024-03-01")
+    stream = stream_files(spark, str(tmp_path / "in" / "*"), spark.createDataFrame([], schema).schema)
+    folders = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    assert jobs.run_sliding(stream, *folders).count() == 50
+    bars("2024-06-01")
+    assert jobs.run_sliding(stream, *folders).count() == 100
+
+
 def test_trade_signals_resume_after_stop(spark, sf001, tmp_path):
     bars = read_table(spark, sf001, "price_bars").where("Symbol in ('XAAA', 'XAAB')")
     cut = bars.agg(F.expr("percentile_approx(unix_seconds(datetime), 0.6)")).first()[0]
