@@ -16,7 +16,7 @@ from aurochs.llm.rolling import (BYTE_VALUES, LOWER, inside, mix, prefix_sums, r
 from aurochs.llm.shared_keys import answered, ask, in_groups, look_up, opened, short_keys
 from aurochs.session import checkpoint_root
 
-ORDERS = 2
+ORDERS = 3
 STARS = 5
 FEATURES = ("doc_id long, n_shingles long, sig1 long, sig2 long, tokens binary, "
             "prefixes array<array<int>>")
