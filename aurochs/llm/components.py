@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from aurochs.session import checkpoint_root
+from aurochs.llm.storage import stored
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -20,20 +20,19 @@ def components(links: DataFrame) -> DataFrame:
     Each step moves links to smaller nodes, first from larger neighbours and
     then from smaller ones, so the number of steps grows with the logarithm of
     the longest path.  No node's neighbours meet in one task: they are combined
-    before the shuffle.  Steps are checkpointed; links from a node to itself
+    before the shuffle.  Every step is stored; links from a node to itself
     are ignored and no links give no rows."""
-    checkpoint_root(links.sparkSession)
-    edges = (links.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct().checkpoint())
+    edges = stored(links.where(F.col("a") != F.col("b"))
+                   .select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct())
     seen = None
     while True:
         both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         large = (_to_smallest(both).where(F.col("dst") > F.col("src"))
                  .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
         small = _to_smallest(large)
-        edges = (small.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-                 .union(small.select("src", F.col("low").alias("dst")))
-                 .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+        edges = stored(small.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                       .union(small.select("src", F.col("low").alias("dst")))
+                       .where(F.col("src") != F.col("dst")).distinct())
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if state == seen:
             break

@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from aurochs.llm.components import components
-from aurochs.llm.rolling import (BYTE_VALUES, LOWER, inside, mix, prefix_sums, rolling_hashes, slabs, utf8,
+from aurochs.llm.rolling import (LOWER, inside, mix, prefix_sums, rolling_hashes, slabs, utf8,
                                  window_hashes, word_hashes, words)
 from aurochs.llm.shared_keys import answered, ask, in_groups, look_up, opened, short_keys
-from aurochs.session import checkpoint_root
+from aurochs.llm.storage import stored
 
 ORDERS = 3
-STARS = 5
-FEATURES = ("doc_id long, n_shingles long, sig1 long, sig2 long, tokens binary, "
+STARS = 2
+FEATURES = ("doc_id long, n_shingles long, sig1 long, sig2 long, n_alone long, tokens binary, "
             "prefixes array<array<int>>")
 
 
@@ -49,8 +49,10 @@ def shingle_sets(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(groups: DataFrame, parts: int, width: int, percent: int) -> DataFrame:
-    """Per document the size and identity of its set and, if enough of its
-    shingles occur in other documents for any link, the set and its prefixes."""
+    """Per document the size and identity of its set, the number of shingles that
+    no other document has and, if enough others are left for any link, the set and
+    its prefixes.  Rare shingles come first in every order, so the prefixes begin
+    after the ``n_alone`` unshared ones, which match nothing."""
 
     def counted(table: pa.Table):
         _, hashes = shingle_sets(opened(table), width)
@@ -70,12 +72,13 @@ def _features(groups: DataFrame, parts: int, width: int, percent: int) -> DataFr
         tokens, prefixes = [None] * n, [None] * n
         shared = np.concatenate(([0], np.cumsum(spread > 1)))
         size, common = np.diff(at), shared[at[1:]] - shared[at[:-1]]
+        rows["n_alone"] = pa.array(size - common, pa.int64())
         for i in np.flatnonzero((size > 0) & (100 * common >= percent * size)):
             mine, freq = hashes[at[i]:at[i + 1]], spread[at[i]:at[i + 1]]
             keep = len(mine) - (-(-percent * len(mine) // 100)) + 1
             tokens[i] = mine.tobytes()
-            prefixes[i] = [mine[np.lexsort((mix(mine + np.uint64(k)), freq))[:keep]].astype(np.uint32).view(np.int32)
-                           for k in range(ORDERS)]
+            prefixes[i] = [mine[np.lexsort((mix(mine + np.uint64(k)), freq))[size[i] - common[i]:keep]]
+                           .astype(np.uint32).view(np.int32) for k in range(ORDERS)]
         return pa.table(rows | {"tokens": pa.array(tokens, pa.binary()),
                                 "prefixes": pa.array(prefixes, pa.list_(pa.list_(pa.int32())))})
 
@@ -107,20 +110,36 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
-def _stars(tokens: DataFrame, turn: int) -> DataFrame:
-    """One partner for each class: the one that most of its prefix tokens name,
-    where a token names one of its classes, another each turn."""
-    named = tokens.groupBy("token").agg(F.min_by(F.struct(F.col("rep").alias("a"), F.col("component").alias("of")),
-                                                 F.xxhash64("rep", F.lit(turn))).alias("named"))
-    return (tokens.join(named, "token").where(F.col("component") != F.col("named.of"))
-            .groupBy(F.col("rep").alias("b"), "named.a").count().groupBy("b").agg(F.max_by("a", "count").alias("a")))
-
-
-def _all_pairs(tokens: DataFrame) -> DataFrame:
-    """Every two classes of different components that share a prefix token."""
-    other = tokens.select("token", F.col("rep").alias("b"), F.col("component").alias("other"))
+def _may_link(percent: int):
+    """Whether two sets can still reach the similarity if the token at ``at`` is
+    the first they share: at most the rest of the shorter one is common."""
+    rest = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    return (100 + percent) * rest >= percent * (F.col("n") + F.col("other_n"))
+
+
+def _stars(tokens: DataFrame, turn: int, percent: int) -> DataFrame:
+    """One partner for each class: the one that most of its prefix tokens name.
+    First a token names the class with the fewest rarer tokens, which in a group
+    of copies is the text with the fewest changes; later any other."""
+    first = F.struct("at", "rep") if turn == 0 else F.xxhash64("rep", F.lit(turn))
+    named = tokens.groupBy("token").agg(F.min_by(F.struct("rep", "component", "n", "at"), first).alias("named")).select(
+        "token", F.col("named.rep").alias("a"), F.col("named.component").alias("other"),
+        F.col("named.n").alias("other_n"), F.col("named.at").alias("other_at"))
+    return (tokens.join(named, "token").where((F.col("component") != F.col("other")) & _may_link(percent))
+            .groupBy(F.col("rep").alias("b"), "a").count().groupBy("b").agg(F.max_by("a", "count").alias("a")))
+
+
+def _all_pairs(tokens: DataFrame, percent: int) -> DataFrame:
+    """Every two classes of different components that share a prefix token and
+    may still link."""
+    several = (tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("token"))
+    tokens = stored(tokens.join(several, "token"))
+    other = tokens.select("token", F.col("rep").alias("b"), F.col("component").alias("other"),
+                          F.col("n").alias("other_n"), F.col("at").alias("other_at"))
     return (tokens.withColumnRenamed("rep", "a").join(other, "token")
-            .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other"))).select("a", "b").distinct())
+            .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link(percent))
+            .select("a", "b").distinct())
 
 
 def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -139,33 +158,25 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     A null or blank text has no shingles and links with nothing.  Rows without
     an id are left out; equal rows each get their result; other columns are
     ignored; an empty table gives an empty result."""
-    checkpoint_root(docs.sparkSession)
     groups, parts = in_groups(docs, doc_id, text)
-    features = _features(groups, parts, width, percent).checkpoint()
+    features = stored(_features(groups, parts, width, percent))
     sets = features.where(F.col("tokens").isNotNull())
-    classes = sets.groupBy("sig1", "sig2").agg(F.min("doc_id").alias("rep")).checkpoint()
-    tokens = (sets.select(F.col("doc_id").alias("rep"), F.col("prefixes")[0].alias("prefix"))
-              .join(classes.select("rep"), "rep", "left_semi").select("rep", F.explode("prefix").alias("token"))
-              .distinct().checkpoint())
-    links = found = None
+    classes = stored(sets.groupBy("sig1", "sig2").agg(F.min("doc_id").alias("rep")))
+    tokens = stored(sets.withColumnRenamed("doc_id", "rep").join(classes.select("rep"), "rep", "left_semi")
+                    .select("rep", F.col("n_shingles").alias("n"), "n_alone",
+                            F.posexplode(F.col("prefixes")[0]).alias("at", "token"))
+                    .select("token", "rep", "n", (F.col("n_alone") + F.col("at")).alias("at")))
+    links, found = None, classes.select(F.col("rep").alias("node"), F.col("rep").alias("component"))
     for turn in range(STARS + 1):
-        if found is not None:
-            tokens = tokens.join(found, tokens["rep"] == found["node"], "left").select(
-                "token", "rep", F.coalesce("component", "rep").alias("component"))
-        else:
-            tokens = tokens.withColumn("component", F.col("rep"))
-        several = (tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("token"))
-        tokens = tokens.join(several, "token").checkpoint()
-        if tokens.isEmpty():
-            break
-        pairs = (_stars(tokens, turn) if turn < STARS else _all_pairs(tokens)).checkpoint()
+        known = tokens.join(found, tokens["rep"] == found["node"], "left").select(
+            "token", "rep", "n", "at", F.coalesce("component", "rep").alias("component"))
+        pairs = stored(_stars(known, turn, percent) if turn < STARS else _all_pairs(known, percent))
+        if pairs.isEmpty():
+            continue
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         new = _linked(pairs, sets.join(ids, "doc_id", "left_semi"), percent)
-        links = (new if links is None else links.union(new)).checkpoint()
-        found, tokens = components(links), tokens.select("token", "rep")
-    if found is None:
-        return features.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        links = stored(new if links is None else links.union(new))
+        found = components(links)
 
     classes = classes.join(found, classes["rep"] == found["node"], "left").select(
         "sig1", "sig2", F.coalesce("component", "rep").alias("component"))
