@@ -23,12 +23,15 @@ def hash_bucket(key, n: int) -> Column:
     integer, modulo ``n``."""
     if not 1 <= n <= 2 ** 31:
         raise ValueError("n must be in 1..2^31")
-    digest = F.sha1(_col(key))
-    acc = None
-    for i in range(5):
-        piece = F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long")
-        acc = piece % n if acc is None else (acc * _TWO_32 + piece) % n
-    return acc.cast("int")
+
+    def remainder(digest):
+        acc = F.lit(0).cast("long")
+        for i in range(5):
+            acc = (acc * _TWO_32 + F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long")) % n
+        return acc.cast("int")
+
+    # Inside a lambda the digest is a value, so it is computed once a key.
+    return F.get(F.transform(F.array(F.sha1(_col(key))), remainder), 0)
 
 
 def _reversed_prefix64(key) -> Column:

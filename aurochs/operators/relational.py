@@ -34,9 +34,9 @@ def group_collect(df: DataFrame, key: Column, value: str, order: str,
 
 
 def with_share(counts: DataFrame, n: str = "n", out: str = "share") -> DataFrame:
-    """Add ``n / sum(n)``.  Used on already-aggregated rows (a handful of
-    groups), where an unpartitioned window total is cheap."""
-    total = F.sum(n).over(Window.partitionBy())
+    """Add ``n / sum(n)``.  The total is an aggregate of its own, so any number of
+    groups stays spread over tasks."""
+    total = counts.agg(F.sum(n)).scalar()
     return counts.withColumn(out, F.col(n).cast("double") / total)
 
 

@@ -17,6 +17,7 @@ from aurochs.session import checkpoint_root
 
 LOGLOG_BITS = 4
 LOGLOG_BUCKETS = 2 ** LOGLOG_BITS
+MAX_BLOCKS = 4096
 _CLICK_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
@@ -24,12 +25,15 @@ def parse_clicks(lines: DataFrame, value: str = "value", keep=("seq",)) -> DataF
     """``At <date> <time>, sender <user>  said: <query>`` lines as
     ``(seq, ts, user, query)``; lines with fewer than seven words give nothing."""
     words = F.split(F.regexp_replace(F.col(value), r"^\s+|\s+$", ""), r"\s+")
-    w = F.col("_w")
-    stamp = F.regexp_replace(F.concat_ws(" ", F.get(w, 1), F.get(w, 2)), ",$", "")
-    ts = F.when(stamp.rlike(_CLICK_TS), from_utc_wall(stamp.try_cast("timestamp_ntz")))
-    return (lines.select(*keep, words.alias("_w"))
-            .where(F.size("_w") >= 7)
-            .select(*keep, ts.alias("ts"), F.get(w, 4).alias("user"), F.get(w, 6).alias("query")))
+
+    def click(w):
+        stamp = F.regexp_replace(F.concat_ws(" ", F.get(w, 1), F.get(w, 2)), ",$", "")
+        ts = F.when(stamp.rlike(_CLICK_TS), from_utc_wall(stamp.try_cast("timestamp_ntz")))
+        return F.struct(ts.alias("ts"), F.get(w, 4).alias("user"), F.get(w, 6).alias("query"))
+
+    # A generator splits each line once, whatever is filtered afterwards.
+    whole = F.filter(F.array(words), lambda w: F.size(w) >= 7)
+    return lines.select(*keep, F.inline(F.transform(whole, click)))
 
 
 def sample_by_key(df: DataFrame, key: str, a: int, b: int) -> DataFrame:
@@ -90,12 +94,20 @@ def loglog_distinct(df: DataFrame, key: str = "user") -> DataFrame:
     return loglog_estimate(dense_registers(df.sparkSession, maxima))
 
 
+def _block_size(n: int, least: int) -> int:
+    """Size of the blocks that cut ``n`` places into at most ``MAX_BLOCKS``."""
+    return max(least, -(-n // MAX_BLOCKS))
+
+
 def rank_in_order(df: DataFrame, order: str, block_size: int = 1 << 17) -> DataFrame:
     """Add ``_rank`` (1..N) in ``order`` order without a single-partition sort.
 
     Rows are cut into blocks of the (integral) order value; block counts give
-    each block's offset (a table of one row per block) and a row number inside
-    the block completes the rank."""
+    each block's offset and a row number inside the block completes the rank.
+    Blocks grow with the range of the order value beyond ``MAX_BLOCKS`` of them, so
+    the table of offsets has a fixed bound."""
+    ends = df.agg(F.min(order).alias("low"), F.max(order).alias("high")).first()
+    block_size = _block_size((ends["high"] or 0) - (ends["low"] or 0) + 1, block_size)
     blocked = df.withColumn("_blk", F.floor(F.col(order) / block_size))
     counts = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,11 +125,13 @@ def loglog_convergence(clicks: DataFrame, order: str = "seq", key: str = "user",
     each checkpoint ``k``: ``(checkpoint, n_rows, estimate)``.
 
     Registers per checkpoint are pivoted to 16 columns and carried forward
-    with a running maximum computed per block of checkpoints plus a prefix over
-    block maxima, so no step needs all checkpoints in one task."""
+    with a running maximum computed per block of checkpoints plus a prefix over the
+    maxima of at most ``MAX_BLOCKS`` blocks."""
     # The keys feed both the block counts and the ranked rows: written once.
     checkpoint_root(clicks.sparkSession)
-    ranked = rank_in_order(clicks.select(order, key).checkpoint(eager=True), order)
+    clicks = clicks.select(order, key).checkpoint(eager=True)
+    block = _block_size(-(-clicks.count() // every), block)
+    ranked = rank_in_order(clicks, order)
     pts = ranked.select(F.call_function("div", F.col("_rank") - 1, F.lit(every)).alias("k0"), "_rank",
                         loglog_bucket(F.col(key)).alias("bucket"), loglog_zeros(F.col(key)).alias("zeros"))
     regs = [f"r{b}" for b in range(LOGLOG_BUCKETS)]

@@ -17,22 +17,24 @@ from aurochs.operators.relational import top_k, with_share
 LOG_FIELDS = 11  # address, ident, user, time, zone, request, status, bytes, referer, agent, extra
 
 
+def well_formed(lines: DataFrame, line: str, keep: tuple[str, ...], **fields: int) -> DataFrame:
+    """The named fields, given by position, of balanced lines of exactly eleven
+    shell words.  A generator splits each line once; filters on the fields stay
+    above it and do not repeat the split."""
+    def picked(words):
+        return F.struct(*[shell_unquote(F.get(words, at)).alias(name) for name, at in fields.items()])
+
+    whole = F.filter(F.array(shell_words(F.col(line))), lambda words: F.size(words) == LOG_FIELDS)
+    return lines.where(shell_balanced(F.col(line))).select(*keep, F.inline(F.transform(whole, picked)))
+
+
 def parse_access_log(lines: DataFrame, line: str = "line",
                      keep: tuple[str, ...] = ("log_file",)) -> DataFrame:
-    """Typed requests from raw log lines; keeps only balanced lines of exactly
-    eleven shell words.  Repeated input lines give repeated rows."""
-    words = shell_words(F.col(line))
-    parsed = (lines
-              .where(shell_balanced(F.col(line)))
-              .select(*keep, words.alias("_w"))
-              .where(F.size("_w") == LOG_FIELDS)
-              .select(*keep,
-                      shell_unquote(F.get(F.col("_w"), 0)).alias("ip"),
-                      shell_unquote(F.get(F.col("_w"), 5)).alias("request"),
-                      shell_unquote(F.get(F.col("_w"), 6)).alias("status")))
-    return parsed.select(*keep, "ip", "request",
-                         request_method(F.col("request")).alias("method"),
-                         "status", status_class(F.col("status")).alias("status_class"))
+    """Typed requests from well-formed raw log lines.  Repeated input lines give
+    repeated rows."""
+    return well_formed(lines, line, keep, ip=0, request=5, status=6).select(
+        *keep, "ip", "request", request_method(F.col("request")).alias("method"),
+        "status", status_class(F.col("status")).alias("status_class"))
 
 
 def client_errors(log: DataFrame) -> DataFrame:
@@ -69,15 +71,10 @@ def top_error_ips(log: DataFrame, k: int = 5) -> DataFrame:
 def request_hours(lines: DataFrame, line: str = "line") -> DataFrame:
     """Well-formed requests with the UTC hour they were served in, from the
     ``[dd/Mon/yyyy:HH:mm:ss`` and ``zone]`` fields; unparsable times are null."""
-    words = shell_words(F.col(line))
-    stamp = F.concat_ws(" ", F.regexp_replace(shell_unquote(F.get(F.col("_w"), 3)), r"^\[", ""),
-                        F.regexp_replace(shell_unquote(F.get(F.col("_w"), 4)), r"\]$", ""))
+    stamp = F.concat_ws(" ", F.regexp_replace("day_time", r"^\[", ""), F.regexp_replace("zone", r"\]$", ""))
     ts = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return (lines.where(shell_balanced(F.col(line)))
-            .select(words.alias("_w"))
-            .where(F.size("_w") == LOG_FIELDS)
-            .select(F.date_trunc("hour", ts).alias("hour"),
-                    shell_unquote(F.get(F.col("_w"), 6)).alias("status")))
+    return well_formed(lines, line, (), day_time=3, zone=4, status=6).select(
+        F.date_trunc("hour", ts).alias("hour"), "status")
 
 
 def requests_per_hour(lines: DataFrame) -> DataFrame:
@@ -90,12 +87,7 @@ def requests_per_hour(lines: DataFrame) -> DataFrame:
 def bytes_per_status(lines: DataFrame, line: str = "line") -> DataFrame:
     """Requests and bytes served per status class of well-formed lines; a
     bytes field of ``-`` counts as 0, any other non-number as unknown."""
-    words = shell_words(F.col(line))
-    parsed = (lines.where(shell_balanced(F.col(line)))
-              .select(words.alias("_w"))
-              .where(F.size("_w") == LOG_FIELDS)
-              .select(status_class(shell_unquote(F.get(F.col("_w"), 6))).alias("status_class"),
-                      shell_unquote(F.get(F.col("_w"), 7)).alias("_b")))
+    parsed = well_formed(lines, line, (), status=6, _b=7).select(status_class("status").alias("status_class"), "_b")
     size = F.when(F.col("_b") == "-", F.lit(0).cast("long")).otherwise(F.col("_b").try_cast("long"))
     return (parsed.where(F.col("status_class").isNotNull())
             .groupBy("status_class")
