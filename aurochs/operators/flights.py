@@ -152,3 +152,21 @@ def delay_by_weekday(flights: DataFrame) -> DataFrame:
     return agg.select(F.col("weekday").cast("int"), names.alias("day_name"),
                       round_ratio(F.col("_s"), F.col("n_flights") * 2, 2).alias("avg_delay"),
                       "n_flights")
+
+
+def route_punctuality(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Flights, cancellations and median arrival delay of every route, and the
+    carrier with the least mean of departure and arrival delay on it."""
+    route = ["origin", "dest"]
+    flights = flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+    totals = flights.groupBy(*route).agg(
+        F.count(F.lit(1)).alias("flights"), F.count("cancellation_code").alias("cancelled"),
+        F.median("arr_delay").alias("median_arr_delay"))
+    # Means come from exact integer sums, so equal ones compare as equal.
+    delay = F.col("dep_delay").cast("long") + F.col("arr_delay")
+    best = (flights.where(F.col("carrier").isNotNull() & delay.isNotNull())
+            .groupBy(*route, "carrier").agg((F.sum(delay) / F.count(delay)).alias("mean"))
+            .groupBy(*route).agg(F.min_by("carrier", F.struct("mean", "carrier")).alias("best_carrier")))
+    names = carriers.select(F.col("code").alias("best_carrier"), F.col("name").alias("best_carrier_name"))
+    return (totals.join(best, route, "left").join(names, "best_carrier", "left")
+            .select(*route, "flights", "cancelled", "median_arr_delay", "best_carrier", "best_carrier_name"))

@@ -7,7 +7,7 @@ address (a large share of all lines) is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurochs.functions.weblog import (request_method, shell_balanced, shell_unquote,
@@ -68,13 +68,44 @@ def top_error_ips(log: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("rank", "ip", "n")
 
 
-def request_hours(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Well-formed requests with the UTC hour they were served in, from the
-    ``[dd/Mon/yyyy:HH:mm:ss`` and ``zone]`` fields; unparsable times are null."""
+def _served_at():
+    """Time from the ``[dd/Mon/yyyy:HH:mm:ss`` and ``zone]`` fields, null if invalid."""
     stamp = F.concat_ws(" ", F.regexp_replace("day_time", r"^\[", ""), F.regexp_replace("zone", r"\]$", ""))
-    ts = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def request_hours(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Well-formed requests with the UTC hour they were served in; unparsable
+    times are null."""
     return well_formed(lines, line, (), day_time=3, zone=4, status=6).select(
-        F.date_trunc("hour", ts).alias("hour"), "status")
+        F.date_trunc("hour", _served_at()).alias("hour"), "status")
+
+
+def _runs(spans: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Join spans of one key that follow each other within the gap."""
+    in_time = Window.partitionBy(*keys).orderBy("visit_start")
+    gap = F.unix_micros("visit_start") - F.unix_micros(F.lag("visit_end").over(in_time))
+    new = F.when(gap > gap_minutes * 60_000_000, 1).otherwise(0)
+    return (spans.withColumn("_new", new).withColumn("_run", F.sum("_new").over(in_time))
+            .groupBy(*keys, "_run").agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+                                        F.sum("n_requests").alias("n_requests"), F.sum("n_errors").alias("n_errors"))
+            .drop("_run"))
+
+
+def visits(lines: DataFrame, line: str = "line", gap_minutes: int = 30) -> DataFrame:
+    """Requests of one address without a pause of more than ``gap_minutes``, as
+    ``(ip, visit_start, visit_end, n_requests, n_errors)``.  Lines without a valid
+    time are left out.
+
+    Requests are joined within each UTC day first and the days' visits afterwards,
+    so an address that sends a large share of all lines is spread over tasks."""
+    hits = well_formed(lines, line, (), ip=0, day_time=3, zone=4, status=6).select(
+        "ip", _served_at().alias("visit_start"), F.col("status").startswith("4").cast("long").alias("_error"))
+    seconds = (hits.where(F.col("visit_start").isNotNull()).groupBy("ip", "visit_start")
+               .agg(F.count(F.lit(1)).alias("n_requests"), F.sum("_error").alias("n_errors"))
+               .withColumn("visit_end", F.col("visit_start"))
+               .withColumn("_day", F.floor(F.unix_seconds("visit_start") / 86400)))
+    return _runs(_runs(seconds, ["ip", "_day"], gap_minutes), ["ip"], gap_minutes)
 
 
 def requests_per_hour(lines: DataFrame) -> DataFrame:

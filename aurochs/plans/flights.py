@@ -41,6 +41,11 @@ def busiest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "airports"), 5)
 
 
+def route_on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality of every route and its least delayed airline."""
+    return ops.route_punctuality(flight_records_parse(spark, data_dir), carrier_lookup(spark, data_dir))
+
+
 _FIELDS = ",\n  ".join(
     (f"TRY_CAST(try_strptime(nullif(trim(string_split(line, '|')[{p + 1}]), ''), '%Y%m%d') AS DATE) AS {n}"
      if t == "date" else

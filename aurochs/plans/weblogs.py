@@ -107,6 +107,11 @@ FROM c ORDER BY n DESC, ip DESC LIMIT 5
 """
 
 
+def weblog_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's requests cut into visits at pauses of over 30 minutes."""
+    return ops.visits(read_table(spark, data_dir, "access_log_lines"))
+
+
 def weblog_requests_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic profile: well-formed requests and client errors per UTC hour."""
     return ops.requests_per_hour(read_table(spark, data_dir, "access_log_lines"))

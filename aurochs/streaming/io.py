@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aurochs.sources.tables import table_path, table_schema
@@ -68,11 +69,11 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
 
-def run_available(stream: DataFrame, checkpoint: str, *, output_mode: str = "append",
-                  foreach_batch=None, path: str | None = None, fmt: str = "parquet",
-                  state_partitions: int | None = None) -> None:
-    """Process everything available now, then stop; resumes from
-    ``checkpoint`` when run again.
+def start_stream(stream: DataFrame, checkpoint: str, *, every: str | None = None, output_mode: str = "append",
+                 foreach_batch=None, path: str | None = None, fmt: str = "parquet",
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream that resumes from ``checkpoint``.  With ``every``, such as
+    ``1 minute``, it runs until stopped; else it ends with the input now at hand.
 
     ``state_partitions`` sets how many partitions the stateful operators keep
     (the shuffle partition count at the first start is fixed in the
@@ -83,14 +84,20 @@ def run_available(stream: DataFrame, checkpoint: str, *, output_mode: str = "app
     configured = int(spark.conf.get(key))
     wanted = state_partitions or spark.sparkContext.defaultParallelism
     writer = (stream.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint)
+              .trigger(**({"processingTime": every} if every else {"availableNow": True})))
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format(fmt).option("path", path)
     spark.conf.set(key, str(max(1, min(wanted, configured))))
     try:
-        query = writer.start()
+        return writer.start()
     finally:
         spark.conf.set(key, str(configured))
-    query.awaitTermination()
+
+
+def run_available(stream: DataFrame, checkpoint: str, **settings) -> None:
+    """Process everything available now, then stop; resumes from ``checkpoint``
+    when run again.  Takes the settings of :func:`start_stream`."""
+    start_stream(stream, checkpoint, **settings).awaitTermination()
