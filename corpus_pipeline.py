@@ -42,7 +42,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that no source, language or topic dominates."""
+    """Sample documents so that no source, language or topic dominates.  A stage
+    adds no rows, so a document due more than once is kept once."""
     return _kept(docs, mixing_probabilities(docs).where("selected"))
 
 

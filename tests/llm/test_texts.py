@@ -103,3 +103,20 @@ def test_mixing_odd_rows(spark):
     assert all(0 < r.probability <= 1 + 1e-9 for r in found)
     assert {(r.doc_id, r.selected) for r in mixing_probabilities(docs).collect()} == {(r.doc_id, r.selected) for r in found}
     assert mixing_probabilities(docs.limit(0)).collect() == []
+
+
+def test_a_rare_document_does_not_thin_the_others(spark):
+    rows = [(i, "word " * 50, "big" if i % 4 else "small", "en") for i in range(2000)]
+    schema = "doc_id long, text string, source string, lang string"
+
+    def rates(rows):
+        return {r.doc_id: r for r in mixing_probabilities(spark.createDataFrame(rows, schema)).collect()}
+
+    plain, mixed = rates(rows), rates([*rows, (5000, "two words", "new", "xx")])
+    longer = rates([(i, text * 20, *rest) for i, text, *rest in rows])
+    for i in range(2000):
+        assert mixed[i].rate == pytest.approx(plain[i].rate, rel=1e-3)
+        assert longer[i].rate == pytest.approx(plain[i].rate, rel=1e-9)
+    assert sum(r.tokens * r.rate for r in mixed.values()) == pytest.approx(sum(r.tokens for r in mixed.values()))
+    assert mixed[5000].rate > 1 and mixed[5000].copies in (int(mixed[5000].rate), int(mixed[5000].rate) + 1)
+    assert sum(r.tokens * r.copies for r in plain.values()) == pytest.approx(100_000, rel=0.03)
