@@ -72,6 +72,13 @@ PERSONAL = [
     ("IBAN DE89 3704 0044 0532 0130 00.", ["iban:5:32"]),
     ("1" * 30_000, []), ("a" * 30_000, []), ("", []), (None, []),
 ]
+ACCOUNTS = [
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["iban:0:27"]),
+    ("DE89370400440532013000 EUR 50", ["iban:0:22"]),
+    ("to DE89 3704 0044 0532 0130 00 I will", ["iban:3:30"]),
+    ("GB29 NWBK 6016 1331 9268 19 DE89370400440532013000 NO93 8601 1117 947 A", ["iban:0:27", "iban:28:50", "iban:51:69"]),
+    ("DE88 3704 0044 0532 0130 00 BIC", []),
+]
 
 
 def test_personal_data_spans_and_masks(spark):
@@ -85,6 +92,14 @@ def test_personal_data_spans_and_masks(spark):
     assert scores[0].score == pytest.approx(0.8)
 
 
+def test_account_numbers_before_capitals_and_digits(spark):
+    docs = table(spark, [(i, t, None, None) for i, (t, _) in enumerate(ACCOUNTS)])
+    found = {r.doc_id: [f"{s.kind}:{s.start}:{s.end}" for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert found == {i: spans for i, (_, spans) in enumerate(ACCOUNTS)}
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked[0] == "<IBAN> BIC COBADEFFXXX" and masked[1] == "<IBAN> EUR 50"
+
+
 def test_weights_reach_the_targets(spark):
     cells = spark.createDataFrame([("a", "x", 800), ("a", "y", 50), ("b", "x", 100), ("b", "y", 50)],
                                   "source string, lang string, tokens long")
