@@ -1,9 +1,10 @@
 """Order MinHash fingerprints: likeness that follows the edit distance.
 
-A text's k-mers of words are numbered by occurrence, so repeats count, and each
-component of a fingerprint takes the ``PICKED`` smallest of them under its own
-hash.  The chosen k-mers stay in text order when they are hashed together, so
-moving a passage changes a fingerprint although the words are the same."""
+A text's k-mers, windows of ``K`` bytes in any script, with or without spaces,
+are numbered by occurrence, so repeats count, and each component of a
+fingerprint takes the ``PICKED`` smallest of them under its own hash.  The chosen
+k-mers stay in text order when they are hashed together, so moving a passage
+changes a fingerprint although the words are the same."""
 
 from __future__ import annotations
 
@@ -14,63 +15,70 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aurochs.llm.rolling import (inside, mix, powers, prefix_sums, rolling_hashes, slabs, utf8, window_hashes,
-                                 word_hashes, words)
+from aurochs.llm.rolling import BYTE_VALUES, mix, powers, prefix_sums, rolling_hashes, slabs, utf8, window_hashes
 
 SIZE = 64
-K = 2
+K = 12
 PICKED = 2
 CHUNK = 1000
-TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _kmers(data: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the occurrence-numbered k-mers and each text's first index;
-    fewer than ``k`` words make one k-mer."""
-    starts, ends, word_at = words(data, bounds)
-    sums = prefix_sums(word_hashes(data, starts, ends))
-    counts = np.diff(word_at)
-    short = np.flatnonzero((counts > 0) & (counts < k))
-    at = np.concatenate((inside(word_at, k), word_at[short]))
-    hashes = np.concatenate((rolling_hashes(sums, k)[inside(word_at, k)],
-                             window_hashes(sums, word_at[short], counts[short])))
-    order = np.argsort(at, kind="stable")
-    hashes, owner = hashes[order], np.searchsorted(word_at, at[order], side="right") - 1
-    by_hash = np.argsort(mix(hashes + owner.astype(np.uint64)), kind="stable")
-    same = hashes[by_hash]
-    runs = np.flatnonzero(np.concatenate(([True], (same[1:] != same[:-1]) | np.diff(owner[by_hash]).astype(bool)))) \
-        if len(same) else by_hash
-    occurrence = np.empty(len(same), dtype=np.uint64)
-    occurrence[by_hash] = np.arange(len(same)) - np.repeat(runs, np.diff(np.append(runs, len(same))))
-    return mix(hashes + mix(occurrence)), np.searchsorted(owner, np.arange(len(bounds)))
+BLOCK = 1 << 12
+TOP = np.uint32(0xFFFFFFFF)
+
+
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of one text's k-mers with the number of each one's occurrence."""
+    n = len(hashes)
+    low = np.uint64(n.bit_length())
+    # Equal hashes meet, in text order: their last bits make room for the place.
+    keys = np.sort(hashes >> low << low | np.arange(n, dtype=np.uint64))
+    again = (keys[1:] ^ keys[:-1]) >> low == 0
+    if not again.any():
+        return mix(hashes)
+    index = np.arange(n)
+    first = np.maximum.accumulate(np.where(np.concatenate(([False], again)), 0, index))
+    occurrence = np.empty(n, dtype=np.uint64)
+    occurrence[(keys & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)] = index - first
+    return mix(hashes + mix(occurrence))
+
+
+def _smallest(kmers: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Places, in text order, of the ``PICKED`` smallest k-mers under each factor;
+    a single k-mer is taken again."""
+    short = np.maximum(kmers >> np.uint64(32), np.uint64(1)).astype(np.uint32)
+    rows, values, places = np.arange(len(factors)), [], []
+    for at in range(0, len(short), BLOCK):
+        value = short[at:at + BLOCK] * factors[:, None]
+        for _ in range(PICKED):
+            place = value.argmin(axis=1)
+            values.append(value[rows, place])
+            places.append(place + at)
+            value[rows, place] = TOP
+    found = np.stack(places, axis=1)
+    if len(places) > PICKED:
+        order = np.argsort(np.stack(values, axis=1), axis=1, kind="stable")[:, :PICKED]
+        found = np.take_along_axis(found, order, axis=1)
+    return np.sort(found, axis=1)
 
 
 def signatures(texts, size: int = SIZE, k: int = K) -> np.ndarray:
-    """One row of ``size`` 32-bit components per text; zeros without a word."""
+    """One row of ``size`` 32-bit components per text; zeros for an empty one.  A
+    text of fewer than ``k`` bytes is one k-mer."""
     data, offsets = utf8(texts)
     out = np.zeros((len(offsets) - 1, size), dtype=np.uint32)
+    factors = (powers(0xD1342543DE82EF95, size + 1)[1:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     for first, end in slabs(offsets, 1 << 17):
-        kmers, at = _kmers(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first], k)
-        some = np.flatnonzero(np.diff(at))
-        if not len(some):
-            continue
-        low = np.uint64(max(1, int(len(kmers)).bit_length()))
-        places = np.arange(len(kmers), dtype=np.uint64)
-        for j, factor in enumerate(powers(0xD1342543DE82EF95, size + 1)[1:]):
-            value = kmers * factor
-            value ^= value >> np.uint64(29)
-            value = value >> low << low | places
-            chosen = []
-            for _ in range(PICKED):
-                least = np.minimum.reduceat(value, at[some])
-                place = (least & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
-                # A text with fewer k-mers than are picked repeats its last one.
-                chosen.append(np.where(least == TOP, chosen[-1] if chosen else 0, place))
-                value[chosen[-1]] = TOP
-            joined = np.zeros(len(some), dtype=np.uint64)
-            for place in np.sort(np.array(chosen), axis=0):
+        sums = prefix_sums(BYTE_VALUES[data[offsets[first]:offsets[end]]])
+        windows = rolling_hashes(sums, k)
+        for row in range(first, end):
+            at, stop = offsets[row] - offsets[first], offsets[row + 1] - offsets[first]
+            if at == stop:
+                continue
+            hashes = windows[at:stop - k + 1] if stop - at >= k else window_hashes(sums, np.array([at]), stop - at)
+            kmers = _numbered(hashes)
+            joined = np.zeros(size, dtype=np.uint64)
+            for place in _smallest(kmers, factors).T:
                 joined = mix(joined + kmers[place])
-            out[first + some, j] = joined >> np.uint64(32)
+            out[row] = joined >> np.uint64(32)
     return out
 
 
@@ -88,8 +96,7 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     """``(doc_id, fingerprint)`` per document, the fingerprint of its whole text
     as hexadecimal digits, eight per component.
 
-    Equal texts have equal fingerprints.  Null, empty and blank texts have all
-    zeros; repeated rows each get their result; other columns are ignored; an
+    Equal texts have equal fingerprints.  Null and empty texts have all zeros; repeated rows each get their result; other columns are ignored; an
     empty table gives an empty result."""
 
     def run(batches: Iterator[pa.RecordBatch]):

@@ -1,10 +1,12 @@
 import os
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aurochs.llm.language_id import codewords, fit, identify_languages
-from aurochs.llm.order_minhash import compare_with_edits, fingerprints
+from aurochs.llm.order_minhash import compare_with_edits, fingerprints, likeness, signatures
 from aurochs.llm.personal_data import find_personal_data, mask_personal_data
 from aurochs.llm.prefix_bpe import encode_texts
 from aurochs.llm.source_mix import mixing_probabilities, rake
@@ -48,6 +50,19 @@ def test_fingerprints(spark):
     assert compare_with_edits(table(spark, [])).collect() == []
 
 
+def test_fingerprints_of_texts_without_spaces():
+    rng = random.Random(5)
+    for letters in ([chr(c) for c in range(0x4E00, 0x5200)], "abcdefgh(){};=.,"):
+        text, other = ("".join(rng.choices(letters, k=9000)) for _ in range(2))
+        edited, swapped = text[:4000] + "#" + text[4001:], text[4500:] + text[:4500]
+        own, near, moved, far = signatures(pa.array([text, edited, swapped, other]))
+        assert likeness(own[None], near[None])[0] > 0.9 > likeness(own[None], moved[None])[0]
+        assert likeness(own[None], far[None])[0] < 0.05
+    short = signatures(pa.array(["", "a", "b", "a", "same " * 3000, "same " * 2900, None]))
+    assert not short[0].any() and not short[6].any() and (short[1] == short[3]).all() and (short[1] != short[2]).any()
+    assert 0.7 < likeness(short[4:5], short[5:6])[0] < 1
+
+
 def test_encoding_matches_the_tokenizers_library(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
