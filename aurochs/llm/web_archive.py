@@ -3,24 +3,30 @@
 An archive is a ZIP file that holds WARC data and its index uncompressed
 ("stored"), each record being a gzip member of its own.  The reader finds the
 members through the central directory (with its 64-bit extension), takes the
-record positions from the index and decompresses only those byte ranges."""
+record positions from the index and deals them out to tasks that read only those
+byte ranges, so an archive may be larger than any task's memory."""
 
 from __future__ import annotations
 
-import io
 import json
 import struct
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, functions as F
 
+from aurochs.llm.storage import stored
+from aurochs.session import scratch_path
+
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 MIN_REVISIT = 100
 ARCHIVE_BYTES = 8 << 20
+RANGE_BYTES = 1 << 20
 STORED = 0
 
 # Signatures and layouts of the ZIP structures that are read here.
@@ -39,61 +45,108 @@ class Member:
     header: int  # offset of the local header
 
 
-def members(data: memoryview) -> Iterator[Member]:
+class StoredFile:
+    """A file whose slices are read from storage when they are asked for."""
+
+    def __init__(self, path: str):
+        store, name = FileSystem.from_uri(path)
+        self.file = store.open_input_file(name)
+
+    def __enter__(self) -> StoredFile:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.file.close()
+
+    def __len__(self) -> int:
+        return self.file.size()
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(len(self))
+        return self.file.read_at(max(0, stop - start), start)
+
+
+def members(data: memoryview | StoredFile) -> Iterator[Member]:
     """The members that a ZIP file's central directory lists."""
-    tail = bytes(data[-(END.size + 0xFFFF):])
+    tail = bytes(data[-(END.size + 0xFFFF + END_64_LOCATOR.size):])
     at = tail.rfind(b"PK\5\6")
     if at < 0:
         raise ValueError("no end of central directory: not a ZIP file or cut off")
-    at += len(data) - len(tail)
-    *_, count, _, offset, _ = END.unpack_from(data, at)
+    *_, count, length, offset, _ = END.unpack_from(tail, at)
     locator = at - END_64_LOCATOR.size
-    if locator >= 0 and data[locator:locator + 4] == b"PK\6\7":
-        *_, count, _, offset = END_64.unpack_from(data, END_64_LOCATOR.unpack_from(data, locator)[2])
+    if locator >= 0 and tail[locator:locator + 4] == b"PK\6\7":
+        end = END_64_LOCATOR.unpack_from(tail, locator)[2]
+        *_, count, length, offset = END_64.unpack(data[end:end + END_64.size])
+    directory, at = bytes(data[offset:offset + length]), 0
     for _ in range(count):
-        entry = ENTRY.unpack_from(data, offset)
+        entry = ENTRY.unpack_from(directory, at)
         method, packed, size, header = entry[4], entry[8], entry[9], entry[16]
-        name_end = offset + ENTRY.size + entry[10]
-        extra, offset_next = name_end, name_end + entry[11] + entry[12]
+        name_end = at + ENTRY.size + entry[10]
+        extra, following = name_end, name_end + entry[11] + entry[12]
         while extra < name_end + entry[11]:
-            tag, length = struct.unpack_from("<2H", data, extra)
+            tag, length = struct.unpack_from("<2H", directory, extra)
             if tag == 1:  # 64-bit values, only for the fields that are full
-                wide = iter(struct.unpack_from(f"<{length // 8}Q", data, extra + 4))
+                wide = iter(struct.unpack_from(f"<{length // 8}Q", directory, extra + 4))
                 size, packed, header = (next(wide) if v == 0xFFFFFFFF else v for v in (size, packed, header))
             extra += 4 + length
-        yield Member(bytes(data[offset + ENTRY.size:name_end]).decode("utf-8", "replace"), method, packed, header)
-        offset = offset_next
+        yield Member(directory[at + ENTRY.size:name_end].decode("utf-8", "replace"), method, packed, header)
+        at = following
 
 
-def content(data: memoryview, member: Member) -> memoryview:
-    """A stored member's bytes, as a view into the file."""
+def start_of(data: memoryview | StoredFile, member: Member) -> int:
+    """Where a stored member's bytes start in the file."""
     if member.method != STORED:
         raise ValueError(f"{member.name} is compressed and can't be read by range")
-    *_, name, extra = LOCAL.unpack_from(data, member.header)
-    start = member.header + LOCAL.size + name + extra
+    *_, name, extra = LOCAL.unpack(data[member.header:member.header + LOCAL.size])
+    return member.header + LOCAL.size + name + extra
+
+
+def content(data: memoryview | StoredFile, member: Member) -> memoryview | bytes:
+    """A stored member's bytes."""
+    start = start_of(data, member)
     return data[start:start + member.size]
 
 
+def lines(data: StoredFile, member: Member) -> Iterator[bytes]:
+    """A stored member's lines, read block by block."""
+    start, rest = start_of(data, member), b""
+    for at in range(start, start + member.size, RANGE_BYTES):
+        *whole, rest = (rest + data[at:min(at + RANGE_BYTES, start + member.size)]).split(b"\n")
+        yield from whole
+    yield rest
+
+
+def ranges(data: StoredFile) -> Iterator[tuple[int, list[int]]]:
+    """Where the indexed records are: the start of each run of records that follow
+    one another, of about ``RANGE_BYTES``, and their lengths."""
+    found = {m.name: m for m in members(data)}
+    starts = {name: start_of(data, m) for name, m in found.items() if name.startswith("archive/")}
+    first, end, lengths = 0, 0, []
+    for member in (m for name, m in found.items() if name.startswith("indexes/")):
+        for line in filter(bytes.strip, lines(data, member)):
+            entry = json.loads(line.split(b" ", 2)[2])
+            at = starts[f"archive/{entry['filename']}"] + int(entry["offset"])
+            if lengths and (at != end or end - first >= RANGE_BYTES):
+                yield first, lengths
+                lengths = []
+            first = at if not lengths else first
+            lengths.append(int(entry["length"]))
+            end = at + lengths[-1]
+    if lengths:
+        yield first, lengths
+
+
 def headers(block: bytes) -> dict[str, str]:
     lines = block.decode("utf-8", "replace").split("\r\n")[1:]
     return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
-def records(data: memoryview) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
-    """WARC headers, HTTP headers and payload of every indexed record."""
-    found = {m.name: m for m in members(data)}
-    warcs = {name: content(data, m) for name, m in found.items() if name.startswith("archive/")}
-    for name, member in found.items():
-        if not name.startswith("indexes/"):
-            continue
-        for line in bytes(content(data, member)).splitlines():
-            entry = json.loads(line.split(b" ", 2)[2])
-            at, size = int(entry["offset"]), int(entry["length"])
-            record = zlib.decompress(warcs[f"archive/{entry['filename']}"][at:at + size], 31)
-            top, _, rest = record.partition(b"\r\n\r\n")
-            warc = headers(top)
-            http, _, payload = rest[:int(warc["content-length"])].partition(b"\r\n\r\n")
-            yield warc, headers(http), payload
+def parsed(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """WARC headers, HTTP headers and payload of a compressed record."""
+    top, _, rest = zlib.decompress(record, 31).partition(b"\r\n\r\n")
+    warc = headers(top)
+    http, _, payload = rest[:int(warc["content-length"])].partition(b"\r\n\r\n")
+    return warc, headers(http), payload
 
 
 def _record(row: dict) -> bytes:
@@ -115,23 +168,37 @@ def _record(row: dict) -> bytes:
     return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def _package(rows: list[tuple[dict, bytes]]) -> bytes:
-    index, at = [], 0
-    for row, record in rows:
-        entry = {"url": row["url"], "filename": DATA.split("/")[1], "offset": str(at), "length": str(len(record))}
-        index.append(f"page:{row['page_id']} 0 {json.dumps(entry)}")
-        at += len(record)
-    file = io.BytesIO()
-    with zipfile.ZipFile(file, "w", zipfile.ZIP_STORED) as package:
-        package.writestr(DATA, b"".join(record for _, record in rows))
-        package.writestr(INDEX, "\n".join(index))
-    return file.getvalue()
+class _Package:
+    """An archive that is written record by record to a new file in ``folder``."""
+
+    def __init__(self, folder: str):
+        self.path = f"{folder}/{uuid.uuid4().hex}.wacz"
+        store, name = FileSystem.from_uri(self.path)
+        store.create_dir(name.rpartition("/")[0], recursive=True)
+        self.file = store.open_output_stream(name, buffer_size=1 << 20)
+        self.package = zipfile.ZipFile(self.file, "w", zipfile.ZIP_STORED)
+        self.data = self.package.open(DATA, "w", force_zip64=True)
+        self.index, self.size = [], 0
+
+    def add(self, row: dict) -> None:
+        record = _record(row)
+        entry = {"url": row["url"], "filename": DATA.split("/")[1], "offset": str(self.size), "length": str(len(record))}
+        self.index.append(f"page:{row['page_id']} 0 {json.dumps(entry)}")
+        self.data.write(record)
+        self.size += len(record)
+
+    def close(self) -> pa.RecordBatch:
+        self.data.close()
+        self.package.writestr(INDEX, "\n".join(self.index))
+        self.package.close()
+        self.file.close()
+        return pa.record_batch({"path": pa.array([self.path], pa.string())})
 
 
 def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
                    archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Pack pages into archives of about ``archive_bytes``: one row ``(content)``
-    per archive, the bytes of a ZIP file.
+    """Pack pages into archives of about ``archive_bytes``, written once as ZIP
+    files to the shared folder: one row ``(path)`` per archive.
 
     Of the pages with equal payloads of at least 100 bytes, the one with the
     smallest id is written as a response and the others as revisits that refer to
@@ -145,32 +212,33 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                 .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
                 .select("digest", "first").checkpoint())
 
+    folder = scratch_path(pages.sparkSession, "archives")
+
     def write(batches: Iterator[pa.RecordBatch]):
-        held, size = [], 0
+        package = None
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 for row in batch.slice(at, 100).to_pylist():
-                    held.append((row, _record(row)))
-                    row["html"] = None
-                    size += len(held[-1][1])
-                    if size >= archive_bytes:
-                        yield pa.record_batch({"content": pa.array([_package(held)], pa.binary())})
-                        held, size = [], 0
-        if held:
-            yield pa.record_batch({"content": pa.array([_package(held)], pa.binary())})
+                    package = package or _Package(folder)
+                    package.add(row)
+                    if package.size >= archive_bytes:
+                        yield package.close()
+                        package = None
+        if package:
+            yield package.close()
 
-    return (rows.join(repeated, "digest", "left")
-            .withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first"))).drop("first")
-            .mapInArrow(write, "content binary"))
+    return stored(rows.join(repeated, "digest", "left")
+                  .withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first"))).drop("first")
+                  .mapInArrow(write, "path string"))
 
 
-def read_archives(archives: DataFrame, content: str = "content") -> DataFrame:
-    """Every record of ZIP-packaged archives, given as a column of file bytes
-    (as Spark's ``binaryFile`` source reads them): ``(page_id, url, record_type,
-    refers_to, payload_bytes, payload_digest, payload)``.
+def read_archives(archives: DataFrame, path: str = "path") -> DataFrame:
+    """Every record of ZIP-packaged archives, given as a column of paths or URIs
+    that every executor can open: ``(page_id, url, record_type, refers_to,
+    payload_bytes, payload_digest, payload)``.
 
     ``payload`` is null for a revisit, whose size and digest are those of the
-    record it refers to.  Null files are skipped; a file that is not a ZIP file
+    record it refers to.  Null paths are skipped; a file that is not a ZIP file
     is an error; no files give no rows."""
     types = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
              "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
@@ -178,21 +246,32 @@ def read_archives(archives: DataFrame, content: str = "content") -> DataFrame:
     def page(name: str | None) -> int | None:
         return int(name.strip("<>").rpartition(":")[2]) if name else None
 
+    def find(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for name in batch["path"].to_pylist():
+                with StoredFile(name) as file:
+                    for start, lengths in ranges(file):
+                        yield pa.record_batch({"path": pa.array([name], pa.string()), "start": pa.array([start], pa.int64()),
+                                               "lengths": pa.array([lengths], pa.list_(pa.int64()))})
+
     def read(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            for file in batch["content"]:
-                rows = []
-                for warc, http, payload in records(memoryview(file.as_buffer())) if file.is_valid else ():
+            for part in batch.to_pylist():
+                with StoredFile(part["path"]) as file:
+                    data, at, rows = file[part["start"]:part["start"] + sum(part["lengths"])], 0, []
+                for length in part["lengths"]:
+                    warc, http, payload = parsed(data[at:at + length])
+                    at += length
                     revisit = warc["warc-type"] == "revisit"
                     rows.append((page(warc["warc-record-id"]), warc["warc-target-uri"], warc["warc-type"],
                                  page(warc.get("warc-refers-to")), int(http["content-length"]),
                                  warc["warc-payload-digest"].partition(":")[2], None if revisit else payload))
-                    if len(rows) == 200:
+                    if len(rows) == 200 or at == len(data):
                         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
                         rows = []
-                if rows:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
 
-    return archives.select(F.col(content).alias("content")).mapInArrow(
-        read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-              "payload_digest string, payload binary")
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (archives.select(F.col(path).alias("path")).where("path is not null").repartition(tasks)
+            .mapInArrow(find, "path string, start long, lengths array<long>").repartition(tasks)
+            .mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+                              "payload_digest string, payload binary"))

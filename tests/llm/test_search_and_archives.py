@@ -8,7 +8,7 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from aurochs.llm import block_search
-from aurochs.llm.web_archive import content, members, read_archives, write_archives
+from aurochs.llm.web_archive import StoredFile, content, members, ranges, read_archives, write_archives
 
 
 def test_top_k_matches_brute_force(spark, monkeypatch):
@@ -51,6 +51,25 @@ def test_64_bit_directory(monkeypatch):
     assert {m.name: bytes(content(data, m)) for m in members(data)} == {"a": b"x" * 50, "b": b"y" * 60}
 
 
+def test_records_of_an_archive_over_4_gb_are_read_by_range(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"http://x/{i}", f"page {i} " * 30) for i in range(20)],
+                                 "page_id long, url string, html string")
+    [(small,)] = write_archives(docs.coalesce(1), archive_bytes=1 << 30).coalesce(1).collect()[:1]
+    with StoredFile(small) as file:
+        parts = {m.name: content(file, m) for m in members(file)}
+    # A gap that takes no disk space puts the records beyond 4 GB.
+    large, gap = tmp_path / "large.wacz", 5 << 30
+    with large.open("wb") as out:
+        out.seek(gap)
+        with zipfile.ZipFile(out, "w") as package:
+            for name, data in parts.items():
+                package.writestr(name, data)
+    with StoredFile(str(large)) as file:
+        assert len(file) > gap and all(start > gap for start, _ in ranges(file))
+    found = read_archives(spark.createDataFrame([(str(large),), (None,)], "path string")).collect()
+    assert found and {bytes(r.payload).decode() for r in found} <= {f"page {i} " * 30 for i in range(20)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001, tmp_path):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     columns = docs.columns
