@@ -8,6 +8,7 @@ byte ranges, so an archive may be larger than any task's memory."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import struct
 import uuid
@@ -141,12 +142,11 @@ def headers(block: bytes) -> dict[str, str]:
     return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
-def parsed(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC headers, HTTP headers and payload of a compressed record."""
+def parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    """WARC headers and payload of a compressed record."""
     top, _, rest = zlib.decompress(record, 31).partition(b"\r\n\r\n")
     warc = headers(top)
-    http, _, payload = rest[:int(warc["content-length"])].partition(b"\r\n\r\n")
-    return warc, headers(http), payload
+    return warc, rest[:int(warc["content-length"])].partition(b"\r\n\r\n")[2]
 
 
 def _record(row: dict) -> bytes:
@@ -237,8 +237,9 @@ def read_archives(archives: DataFrame, path: str = "path") -> DataFrame:
     that every executor can open: ``(page_id, url, record_type, refers_to,
     payload_bytes, payload_digest, payload)``.
 
-    ``payload`` is null for a revisit, whose size and digest are those of the
-    record it refers to.  Null paths are skipped; a file that is not a ZIP file
+    Size and SHA-256 digest are taken from the payload as read.  ``payload`` is null
+    for a revisit, whose size and digest are those of the record it refers to, or
+    null if no such record holds the payload that the revisit names.  Null paths are skipped; a file that is not a ZIP file
     is an error; no files give no rows."""
     types = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
              "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
@@ -260,18 +261,25 @@ def read_archives(archives: DataFrame, path: str = "path") -> DataFrame:
                 with StoredFile(part["path"]) as file:
                     data, at, rows = file[part["start"]:part["start"] + sum(part["lengths"])], 0, []
                 for length in part["lengths"]:
-                    warc, http, payload = parsed(data[at:at + length])
+                    warc, payload = parsed(data[at:at + length])
                     at += length
                     revisit = warc["warc-type"] == "revisit"
                     rows.append((page(warc["warc-record-id"]), warc["warc-target-uri"], warc["warc-type"],
-                                 page(warc.get("warc-refers-to")), int(http["content-length"]),
-                                 warc["warc-payload-digest"].partition(":")[2], None if revisit else payload))
+                                 page(warc.get("warc-refers-to")), None if revisit else len(payload),
+                                 warc["warc-payload-digest"].partition(":")[2] if revisit
+                                 else hashlib.sha256(payload).hexdigest(), None if revisit else payload))
                     if len(rows) == 200 or at == len(data):
                         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
                         rows = []
 
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (archives.select(F.col(path).alias("path")).where("path is not null").repartition(tasks)
-            .mapInArrow(find, "path string, start long, lengths array<long>").repartition(tasks)
-            .mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-                              "payload_digest string, payload binary"))
+    found = (archives.select(F.col(path).alias("path")).where("path is not null").repartition(tasks)
+             .mapInArrow(find, "path string, start long, lengths array<long>").repartition(tasks)
+             .mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+                               "payload_digest string, payload binary"))
+    # Every record looks up its payload's holder, a response itself, so that no key is null.
+    measured = (found.where("record_type <> 'revisit'").groupBy(F.col("page_id").alias("holder"), "payload_digest")
+                .agg(F.max("payload_bytes").alias("size")))
+    return (found.withColumn("holder", F.coalesce("refers_to", "page_id")).join(measured, ["holder", "payload_digest"], "left")
+            .select("page_id", "url", "record_type", "refers_to", F.col("size").alias("payload_bytes"),
+                    F.when(F.col("size").isNotNull(), F.col("payload_digest")).alias("payload_digest"), "payload"))

@@ -1,5 +1,7 @@
+import gzip
 import hashlib
 import io
+import json
 import math
 import os
 import zipfile
@@ -70,6 +72,26 @@ def test_records_of_an_archive_over_4_gb_are_read_by_range(spark, tmp_path):
     assert found and {bytes(r.payload).decode() for r in found} <= {f"page {i} " * 30 for i in range(20)}
 
 
+def test_digests_are_those_of_the_payload_as_read(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "u", "p" * 200) for i in range(2)], "page_id long, url string, html string").coalesce(1)
+    records = []
+    for (path,) in write_archives(docs).collect():
+        with StoredFile(path) as file:
+            for start, lengths in ranges(file):
+                for length in lengths:
+                    records.append(gzip.decompress(file[start:start + length]))
+                    start += length
+    # Payloads damaged on purpose: the headers still name the old digest.
+    packed = [gzip.compress(r.replace(b"p" * 200, b"p" * 199 + b"q")) for r in records]
+    index = [{"filename": "data.warc.gz", "offset": sum(map(len, packed[:i])), "length": len(r)} for i, r in enumerate(packed)]
+    with zipfile.ZipFile(tmp_path / "damaged.wacz", "w") as package:
+        package.writestr("archive/data.warc.gz", b"".join(packed))
+        package.writestr("indexes/index.cdxj", "\n".join(f"k 0 {json.dumps(entry)}" for entry in index))
+    found = read_archives(spark.createDataFrame([(str(tmp_path / "damaged.wacz"),)], "path string")).collect()
+    assert {r.page_id: (r.payload_bytes, r.payload_digest) for r in found} == {
+        0: (200, hashlib.sha256(b"p" * 199 + b"q").hexdigest()), 1: (None, None)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001, tmp_path):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     columns = docs.columns
