@@ -23,9 +23,11 @@ def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and texts without
-    a letter.  Mixed or uncertain texts stay."""
-    found = identify_languages(docs, fit(docs))
-    return _kept(docs, found.where(F.col("lang_pred") != UNKNOWN))
+    a letter.  Mixed or uncertain texts stay.  Documents without a language get
+    the recognised one, by which they are mixed later."""
+    found = identify_languages(docs, fit(docs)).where(F.col("lang_pred") != UNKNOWN)
+    found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
+    return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

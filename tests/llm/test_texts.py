@@ -1,6 +1,7 @@
 import os
 import random
 
+import corpus_pipeline
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_documents_without_a_language_get_the_recognised_one(spark):
+    docs = spark.createDataFrame([(1, "le chat et la souris", "fr"), (2, "the cat and the mouse", "en"), (3, "12 + 3", "en"),
+                                  (4, "the cat " * 50, None), (5, "la souris " * 50, None), (6, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "fr", 2: "en", 4: "en", 5: "fr"}
+
+
 def test_codewords_differ_in_several_bits():
     for n in (3, 4, 6, 30):
         codes = codewords(n)
