@@ -76,11 +76,17 @@ def rank_iterations(edges: DataFrame, start: float, steps: int = 6,
     return out
 
 
+def _ranked(trips: DataFrame, steps: int) -> list[DataFrame]:
+    """Scores after each step, starting at one part of all trips.  The total comes
+    from the stored edges, which a rerun task can't count twice."""
+    edges, _ = materialized_edges(trips)
+    total = edges.agg(F.sum("trips")).first()[0]
+    return rank_iterations(edges, 1.0 / total if total else 0.0, steps)
+
+
 def traffic_rank_steps(trips: DataFrame, steps: int = 6) -> DataFrame:
     """``(node, step, score)`` for the start and each update."""
-    edges, totals = materialized_edges(trips)
-    t = totals["edge_trips"]
-    iters = rank_iterations(edges, 1.0 / t if t else 0.0, steps)
+    iters = _ranked(trips, steps)
     parts = [s.select("node", F.lit(i).cast("int").alias("step"), "score") for i, s in enumerate(iters)]
     result = parts[0]
     for p in parts[1:]:
@@ -92,9 +98,7 @@ def traffic_rank(trips: DataFrame, steps: int = 6) -> DataFrame:
     """``(node, score, rank)`` after ``steps`` updates; node 0 (a placeholder
     area) is dropped, ranks run 1..n by score, ties by node.  The node set is
     the set of areas, a small fixed domain, so one ordered window ranks it."""
-    edges, totals = materialized_edges(trips)
-    t = totals["edge_trips"]
-    final = rank_iterations(edges, 1.0 / t if t else 0.0, steps)[-1].where(F.col("node") != 0)
+    final = _ranked(trips, steps)[-1].where(F.col("node") != 0)
     order = Window.orderBy(F.col("score").desc(), F.col("node"))
     return final.withColumn("rank", F.row_number().over(order).cast("int"))
 
@@ -123,3 +127,36 @@ def rank_vs_index(areas: DataFrame, ranks: DataFrame) -> DataFrame:
     return (a.join(ranks, a.area == ranks.node, "left")
             .select("area", "name", "hardship", "income", "score", "rank",
                     F.when(F.col("hardship") != 0, 1.0 / F.col("hardship")).alias("inverse_hardship")))
+
+
+def damped_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """``(node, n_in, score)`` for every distinct ``node``: the share of time that
+    a visitor spends there who follows a random link with probability
+    ``damping`` and else, or where there is no link, goes to any node.
+
+    ``links(src, dst)`` count once each and only between nodes.  Scores sum to 1.
+    Steps are repeated until every score is within ``tolerance``, relatively, of
+    the solution: what is still to come is at most ``damping / (1 - damping)``
+    times the last change, and no score is below ``(1 - damping) / n``."""
+    checkpoint_root(nodes.sparkSession)
+    nodes = nodes.select("node").distinct().checkpoint(eager=True)
+    n = nodes.count()
+    known = (links.select("src", "dst").distinct().join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+             .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+    n_out = known.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
+    edges = known.join(n_out, "src").checkpoint(eager=True)
+    n_in = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n_in"))
+    scores = nodes.join(n_in, "node", "left").select(
+        "node", F.coalesce("n_in", F.lit(0)).alias("n_in"), F.lit(1 / max(n, 1)).alias("score"))
+    change = 1.0
+    while n and change * damping / (1 - damping) > tolerance * (1 - damping) / n:
+        flow = (edges.join(scores.select(F.col("node").alias("src"), "score"), "src")
+                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("flow")))
+        step = (scores.join(flow, "node", "left")
+                .select("node", "n_in", F.col("score").alias("last"), F.coalesce("flow", F.lit(0.0)).alias("flow"))
+                .checkpoint(eager=True))
+        # What doesn't flow along links is spread over all nodes.
+        rest = (1 - step.agg(F.sum("flow")).first()[0]) / n
+        change = step.agg(F.sum(F.abs(F.col("flow") + rest - F.col("last")))).first()[0]
+        scores = step.select("node", "n_in", (F.col("flow") + rest).alias("score"))
+    return scores

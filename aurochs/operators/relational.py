@@ -60,6 +60,32 @@ def coefficient_of_variation(df: DataFrame, columns: list[str],
     return wide.unpivot([], columns, name, out)
 
 
+def rank_correlation(df: DataFrame, score: str, columns: list[str], name: str = "measure",
+                     same: float = 1e-9) -> DataFrame:
+    """Spearman's rank correlation of ``score`` with each column, as
+    ``(measure, n, correlation)``.
+
+    Each column counts the rows in which it and the score have a value; equal
+    values share the mean of their ranks, and so do scores within a relative
+    ``same``.  The result is null for fewer than two rows or if one side is
+    constant."""
+    long = df.select(score, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot([score], columns, name, "_value")
+    long = long.where(F.col(score).isNotNull() & F.col("_value").isNotNull())
+    by_score = Window.partitionBy(name).orderBy(score)
+    apart = F.col(score) - F.lag(score).over(by_score) > same * F.abs(score)
+    classes = long.withColumn("_apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("_class", F.sum("_apart").over(by_score))
+
+    def mean_rank(column: str) -> Column:
+        ties = F.count(F.lit(1)).over(Window.partitionBy(name, column))
+        return F.rank().over(Window.partitionBy(name).orderBy(column)) + (ties - 1) / 2
+
+    ranks = classes.select(name, mean_rank("_class").alias("_x"), mean_rank("_value").alias("_y"))
+    found = ranks.groupBy(name).agg(F.count(F.lit(1)).alias("n"), F.try_divide(
+        F.covar_pop("_x", "_y"), F.stddev_pop("_x") * F.stddev_pop("_y")).alias("correlation"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], f"{name} string")
+    return names.join(found, name, "left").select(name, F.coalesce("n", F.lit(0)).alias("n"), "correlation")
+
+
 def observe_totals(df: DataFrame, name: str, **metrics: Column):
     """Attach an :class:`Observation` that gathers global metrics as a side
     result of whatever job consumes ``df``."""

@@ -121,6 +121,27 @@ def crossover_signals(ticks: DataFrame, short: int = 10, long: int = 40) -> Data
             .select("symbol", "day", F.when(F.col("_above"), "buy").otherwise("sell").alias("side")))
 
 
+def backtest(ticks: DataFrame, lot: int = 1000) -> DataFrame:
+    """What following the crossover signals earns per symbol, as ``(symbol,
+    n_buys, profit, hold_profit)``.
+
+    Each buy takes ``lot`` shares at the day's price, and the next signal, always
+    a sell, gives them back; shares still held count at the last price.  A sell
+    without shares does nothing.  ``hold_profit`` is that of holding ``lot``
+    shares from the first day to the last.  There are no fees, and amounts are
+    exact."""
+    span = ticks.groupBy("symbol").agg(F.min_by("price", "day").alias("first"), F.max_by("price", "day").alias("last"))
+    signals = crossover_signals(ticks).join(ticks, ["symbol", "day"])
+    next_price = F.lead("price").over(Window.partitionBy("symbol").orderBy("day"))
+    buys = signals.withColumn("sold", next_price).where(F.col("side") == "buy")
+    gain = F.coalesce("sold", "last") - F.col("price")
+    money = "decimal(18,2)"
+    return (span.join(buys.select("symbol", "price", "sold"), "symbol", "left").groupBy("symbol", "first", "last")
+            .agg(F.count("price").alias("n_buys"), F.coalesce(F.sum(gain), F.lit(0)).alias("gain"))
+            .select("symbol", "n_buys", (F.col("gain") * lot).cast(money).alias("profit"),
+                    ((F.col("last") - F.col("first")) * lot).cast(money).alias("hold_profit")))
+
+
 def rebase(ticks: DataFrame, anchor: str, other: str) -> DataFrame:
     """Anchor prices per anchor trading day beside the other symbol's price
     scaled to equal the anchor on the anchor's first day:

@@ -74,6 +74,20 @@ def _served_at():
     return F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
+def timed_client_errors(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(ip, served_at)`` of each client error with a valid time."""
+    hits = well_formed(lines, line, (), ip=0, day_time=3, zone=4, status=6).select("ip", _served_at().alias("served_at"), "status")
+    return client_errors(hits).where(F.col("served_at").isNotNull()).select("ip", "served_at")
+
+
+def top_per_hour(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` addresses with the largest ``n`` of each hour, ranked; equal ones
+    go to the larger address string."""
+    order = Window.partitionBy("hour").orderBy(F.col("n").desc(), F.col("ip").desc())
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("hour", "rank", "ip", "n")
+
+
 def request_hours(lines: DataFrame, line: str = "line") -> DataFrame:
     """Well-formed requests with the UTC hour they were served in; unparsable
     times are null."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurochs.operators import graph as ops
-from aurochs.operators.relational import coefficient_of_variation
+from aurochs.operators.relational import coefficient_of_variation, rank_correlation
 from aurochs.sources.tables import read_table
 
 AREA_MEASURES = ["hardship", "crowded_pct", "poverty_pct", "unemployed_pct",
@@ -46,6 +46,13 @@ def area_index_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_of_variation(rows, AREA_MEASURES)
 
 
+def area_traffic_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly an area's traffic rank goes together with each social measure."""
+    ranks = area_traffic_rank(spark, data_dir).select(F.col("node").alias("area"), "score")
+    scored = areas(spark, data_dir).where(F.col("area").isNotNull()).join(ranks, "area")
+    return rank_correlation(scored, "score", AREA_MEASURES).withColumnRenamed("n", "n_areas")
+
+
 def trip_total_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip total and rows read, gathered while the edge table is built."""
     _, totals = ops.materialized_edges(trips(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aurochs.operators import timeseries as ops
 from aurochs.sources.sinks import sink_csv, sink_text
@@ -55,6 +56,15 @@ def price_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.crossover_signals(daily_open_ticks(spark, data_dir))
 
 
+def price_signal_backtest(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """Profit of the crossover signals beside that of holding, for the given
+    symbols or all."""
+    chosen = bars(spark, data_dir)
+    if symbols is not None:
+        chosen = chosen.where(F.col("Symbol").isin(symbols))
+    return ops.backtest(ops.daily_open(chosen))
+
+
 def rebased_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rebase(daily_open_ticks(spark, data_dir), ANCHOR, OTHER)
 

@@ -45,6 +45,13 @@ def stream_loglog_distinct(spark: SparkSession, data_dir: str, state: str | None
     return jobs.run_loglog_distinct(stream_table(spark, data_dir, "click_lines"), out, ckpt)
 
 
+def stream_error_sources_hourly(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """The five addresses with the most client errors in each hour of the log."""
+    sources = jobs.ErrorSources(*_paths(spark, "error_sources", state))
+    sources.start(stream_table(spark, data_dir, "access_log_lines")).awaitTermination()
+    return sources.result(spark)
+
+
 def _ticks(spark: SparkSession, data_dir: str, name: str, state: str | None, symbols=None) -> DataFrame:
     out, ckpt = _paths(spark, name, state)
     return jobs.run_daily_ticks(stream_table(spark, data_dir, "price_bars"), out, ckpt, symbols)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurochs.operators import text as ops
+from aurochs.operators.search_index import whole_postings, write_index
+from aurochs.session import scratch_path
 from aurochs.sources.sinks import sink_key_value, sink_sorted_text
 from aurochs.sources.archives import expand_archives
 from aurochs.sources.tables import read_table
@@ -53,6 +55,12 @@ def corpus_word_count_whitespace(spark: SparkSession, data_dir: str,
     return result
 
 
+def corpus_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """For each word the files that hold it and how often; ``out`` keeps the index
+    for look-ups."""
+    return whole_postings(write_index(corpus(spark, data_dir), out or scratch_path(spark, "search_index")))
+
+
 def corpus_path_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author and title of each file from its name."""
     return ops.path_labels(corpus(spark, data_dir))
@@ -137,6 +145,13 @@ FROM corpus_files, unnest(regexp_extract_all(content, '[a-zA-Z][a-zA-Z0-9]*')) A
 GROUP BY 1
 """
 
+CORPUS_SEARCH_INDEX_SQL = r"""
+SELECT word, count(*) AS n_files, list({'path': path, 'n': n} ORDER BY path) AS postings
+FROM (SELECT path, lower(w) AS word, count(*) AS n
+      FROM corpus_files, unnest(regexp_extract_all(content, '[a-zA-Z][a-zA-Z0-9]*')) AS t(w) GROUP BY 1, 2)
+GROUP BY 1
+"""
+
 CORPUS_WORD_COUNT_WHITESPACE_SQL = r"""
 SELECT w AS word, count(*) AS n
 FROM corpus_files, unnest(regexp_extract_all(content, '[^ \t\n\r\f\v]+')) AS t(w)

@@ -30,6 +30,20 @@ def stream_files(spark: SparkSession, path: str, schema: StructType,
     return reader.load(path)
 
 
+def stream_source(spark: SparkSession, fmt: str, options: dict[str, str] | None = None,
+                  schema: StructType | str | None = None) -> DataFrame:
+    """Any source that Spark can stream, such as ``kafka``, ``text`` or ``json``,
+    with that source's own options; file sources take their folder as ``path``."""
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    return (reader.schema(schema) if schema is not None else reader).load()
+
+
+def open_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What a stopped stream with one stateful step still keeps as state, as
+    ``(key, value)``."""
+    return spark.read.format("statestore").load(checkpoint).select("key", "value")
+
+
 class BatchSink:
     """``foreachBatch`` writer storing micro-batch N under ``<path>/batch_id=N``
     with overwrite, so replaying a batch after a failure leaves one copy."""

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -20,8 +21,10 @@ from aurochs.functions.numeric import round_half_away_div
 from aurochs.functions.text import tokenize
 from aurochs.operators import sketches
 from aurochs.operators.timeseries import PRICE, moving_averages, rebase
+from aurochs.operators.weblogs import timed_client_errors, top_per_hour
 from aurochs.sources.text import corpus_lines
-from aurochs.streaming.io import BatchSink, latest_batch, latest_per_key, run_available
+from aurochs.streaming.io import (BatchSink, latest_batch, latest_per_key, open_state, run_available,
+                                  start_stream)
 
 LATENESS = "40 days"
 
@@ -102,6 +105,40 @@ def run_loglog_distinct(click_lines: DataFrame, out: str, checkpoint: str) -> Da
     return sketches.loglog_estimate(sketches.dense_registers(spark, latest_batch(sink.read(spark))))
 
 
+# ------------------------------------------------------------------- log errors
+
+class ErrorSources:
+    """The addresses that cause the most client errors, hour by hour.
+
+    The stream keeps one count per hour and address as state and gives an hour's
+    counts out once no line of it is expected any more, ``lateness`` after its end.
+    Its ranking then goes to the sink, one partition per micro-batch, so a replayed
+    batch leaves one copy.  ``start`` follows the source until stopped or, without
+    ``every``, to the end of the input at hand; later starts with the same folders
+    go on from there."""
+
+    def __init__(self, out: str, checkpoint: str, k: int = 5, lateness: str = "6 hours"):
+        self.sink = BatchSink(out, schema_of("hour timestamp, rank int, ip string, n bigint"))
+        self.checkpoint, self.k, self.lateness = checkpoint, k, lateness
+
+    def counts(self, lines: DataFrame, line: str = "line") -> DataFrame:
+        return (timed_client_errors(lines, line).withWatermark("served_at", self.lateness)
+                .groupBy(F.window("served_at", "1 hour").alias("span"), "ip").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.col("span.start").alias("hour"), "ip", "n"))
+
+    def start(self, lines: DataFrame, line: str = "line", every: str | None = None) -> StreamingQuery:
+        self.sink.init(lines.sparkSession)
+        return start_stream(self.counts(lines, line), self.checkpoint, every=every,
+                            foreach_batch=lambda closed, batch_id: self.sink.write(top_per_hour(closed, self.k), batch_id))
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Ranking of every hour so far, hours that still take in lines included;
+        to be read while the stream is stopped."""
+        waiting = open_state(spark, self.checkpoint).select(
+            F.col("key.window.start").alias("hour"), F.col("key.ip").alias("ip"), F.col("value.count").alias("n"))
+        return self.sink.read(spark).drop("batch_id").unionByName(top_per_hour(waiting, self.k))
+
+
 # ------------------------------------------------------------------ price ticks
 
 TICK_SCHEMA = schema_of(
