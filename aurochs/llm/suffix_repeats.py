@@ -2,14 +2,16 @@
 suffixes with hash comparisons.
 
 Prefix hashes give the hash of any stretch of text at once, so the common
-extension of two suffixes is found by binary search, and a merge sort needs
-only a logarithmic number of hash look-ups per comparison.  Suffixes whose
-common extension reaches the minimum length are repeats; their bytes are
-compared once more to rule out a hash collision.
+extension of two suffixes is found by binary search, and a merge sort needs only
+a logarithmic number of hash look-ups per comparison.  Neighbours in suffix order
+whose common extension reaches the minimum length are repeats, once their bytes
+have been compared to rule out a hash collision.
 
-Only suffixes that may repeat are sorted.  Each stretch of the minimum length
-is known by the smallest seed hash in it, which equal stretches share wherever
-they stand; a seed that no other document has rules out all its stretches."""
+Suffixes meet by seed.  Each stretch of the minimum length is known by the
+smallest hash of a shorter piece in it, which equal stretches share wherever they
+stand.  Stretches next to each other mostly have the same seed and travel as one
+run of text.  A run goes to the task of its seed, where those of all documents are
+sorted together, but only if some other document has the seed as well."""
 
 from __future__ import annotations
 
@@ -18,30 +20,51 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from aurochs.llm.rolling import BYTE_VALUES, inside, mix, prefix_sums, rolling_hashes, slabs, utf8, window_hashes
-from aurochs.llm.shared_keys import answered, ask, firsts, in_groups, look_up, opened, short_keys
+from aurochs.llm.rolling import (BASE, BYTE_VALUES, INVERSE, inside, mix, powers, prefix_sums, rolling_hashes, utf8,
+                                 window_hashes)
+from aurochs.llm.shared_keys import PACKED, answered, ask, in_groups, look_up, opened, ranges, short_keys
 
-NONE = np.iinfo(np.int64).max
 SEED_SHARE = 0.64
-TAG = 1 << 39
 SLAB = 1 << 18
+LOW = np.uint64(20)  # bits for a place within a slab
+RUNS = "part int, grp int, runs binary, owners binary, bytes binary"
 
 
-def common_extension(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``starts[i], starts[i] + 1, ...``, ``counts[i]`` of them, one after another."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class Stretches:
+    """Texts of the given sizes, end to end, with prefix hashes that begin anew with
+    each text."""
+
+    def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        self.data = data
+        places, most = _spread(np.zeros(len(sizes), np.int64), sizes), int(sizes.max(initial=0))
+        self.sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(BASE, most)[places]))
+        self.scale = powers(INVERSE, most)[places]
+
+    def hashes(self, starts: np.ndarray, lengths) -> np.ndarray:
+        """Hash of the ``lengths`` bytes from each start, within one text."""
+        return mix((self.sums[starts + lengths] - self.sums[starts]) * self.scale[starts])
+
+
+def common_extension(texts: Stretches, a: np.ndarray, b: np.ndarray, most) -> np.ndarray:
     """How many bytes the suffixes at ``a`` and ``b`` share, up to ``most``."""
-    low, high = np.zeros(len(a), dtype=np.int64), np.full(len(a), most)
+    low, high = np.zeros(len(a), dtype=np.int64), np.zeros(len(a), dtype=np.int64) + most
     while (low < high).any():
         middle = (low + high + 1) // 2
-        same = window_hashes(sums, a, middle) == window_hashes(sums, b, middle)
+        same = texts.hashes(a, middle) == texts.hashes(b, middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
     return low
 
 
-def sort_suffixes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, classes: np.ndarray,
-                  most: int) -> np.ndarray:
-    """Order of ``starts`` by class (already grouped) and then by the ``most``
-    bytes that follow: a stable merge sort of all classes at once, in which every
-    element finds its rank in the neighbouring run by binary search."""
+def sort_suffixes(texts: Stretches, starts: np.ndarray, classes: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Order of ``starts`` by class (already grouped) and then by the bytes that
+    follow, ``most`` of them, which is the same within a class: a stable merge sort
+    of all classes at once, in which every element finds its rank in the
+    neighbouring run by binary search."""
     order, n = np.arange(len(starts)), len(starts)
     first = np.flatnonzero(np.concatenate(([True], classes[1:] != classes[:-1]))) if n else order
     sizes = np.diff(np.append(first, n))
@@ -56,10 +79,10 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, classe
         base = low.copy()
         while (busy := np.flatnonzero(low < high)).size:
             middle = (low[busy] + high[busy]) // 2
-            a, b = starts[order[middle]], starts[order[slot[busy]]]
-            common = common_extension(sums, a, b, most)
-            tie, at = common == most, np.minimum(common, most - 1)
-            before = np.where(tie, ~left[busy], data[a + at] < data[b + at])
+            a, b, limit = starts[order[middle]], starts[order[slot[busy]]], most[slot[busy]]
+            common = common_extension(texts, a, b, limit)
+            tie, at = common == limit, np.minimum(common, limit - 1)
+            before = np.where(tie, ~left[busy], texts.data[a + at] < texts.data[b + at])
             low[busy] = np.where(before, middle + 1, low[busy])
             high[busy] = np.where(before, high[busy], middle)
         merged = order.copy()
@@ -68,24 +91,93 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, classe
     return order
 
 
-def _seeds(data: np.ndarray, bounds: np.ndarray, length: int):
-    """Prefix sums, and runs of neighbouring stretches with the same smallest
-    seed: start, number of stretches, place and hash of the seed, hash of the run."""
-    sums = prefix_sums(BYTE_VALUES[data])
+def equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the stretches at ``a`` and ``b`` hold the same bytes."""
+    same, steps = np.ones(len(a), dtype=bool), np.arange(sizes.max() if len(sizes) else 0)
+    for at in range(0, len(a), 1 << 14):
+        some = slice(at, at + (1 << 14))
+        offsets = np.minimum(steps, sizes[some, None] - 1)
+        same[some] = (data[a[some, None] + offsets] == data[b[some, None] + offsets]).all(axis=1)
+    return same
+
+
+def equal_stretches(texts: Stretches, starts: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A number for each stretch, equal for those with equal bytes.  Only stretches
+    of one class are compared, which must have one size."""
+    grouped = np.argsort(classes, kind="stable")
+    order = grouped[sort_suffixes(texts, starts[grouped], classes[grouped], sizes[grouped])]
+    a, b = order[:-1], order[1:]
+    new = np.ones(len(order), dtype=bool)
+    near = np.flatnonzero(classes[a] == classes[b])
+    near = near[common_extension(texts, starts[a[near]], starts[b[near]], sizes[a[near]]) == sizes[a[near]]]
+    new[near + 1] = ~equal_bytes(texts.data, starts[a[near]], starts[b[near]], sizes[a[near]])
+    numbers = np.empty(len(order), dtype=np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return numbers
+
+
+def _smallest(numbers: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The smallest owner among those with the same number."""
+    least = np.full(numbers.max() + 1 if len(numbers) else 0, np.iinfo(np.int64).max)
+    np.minimum.at(least, numbers, owners)
+    return least[numbers]
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
+    """All stretches of ``length`` bytes within one text, in runs of neighbours with
+    the same smallest seed: start, number of stretches, place of the seed, hash of
+    the seed and of the run."""
     size = max(1, int(length * SEED_SHARE))
-    hashes = rolling_hashes(sums, size)
-    at = inside(bounds, length)
-    if not len(at):
-        return sums, at, at, at, hashes[:0], hashes[:0]
-    low = np.uint64(len(hashes).bit_length())
-    least, width, span = hashes >> low << low | np.arange(len(hashes), dtype=np.uint64), 1, length - size + 1
-    while width < span:
-        step = min(width, span - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    place = (least[at] & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
-    cuts = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 0) | (np.diff(at) != 1))))
-    counts = np.diff(np.append(cuts, len(at)))
-    return sums, at[cuts], counts, place[cuts], hashes[place[cuts]], window_hashes(sums, at[cuts], counts + length - 1)
+    found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2]
+    for first in range(0, len(data), SLAB):
+        part = data[first:first + SLAB + length - 1]
+        at = inside(np.unique(np.clip(offsets - first, 0, len(part))), length)
+        if not len(at):
+            continue
+        sums = prefix_sums(BYTE_VALUES[part])
+        hashes = rolling_hashes(sums, size)
+        least, width, span = hashes >> LOW << LOW | np.arange(len(hashes), dtype=np.uint64), 1, length - size + 1
+        while width < span:
+            step = min(width, span - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        place = (least[at] & ((np.uint64(1) << LOW) - np.uint64(1))).astype(np.int64)
+        cuts = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 0) | (np.diff(at) != 1))))
+        counts = np.diff(np.append(cuts, len(at)))
+        at, place = at[cuts], place[cuts]
+        found.append((at + first, counts, place + first, hashes[place], window_hashes(sums, at, counts + length - 1)))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def first_owners(data: np.ndarray, sizes: np.ndarray, places: np.ndarray, owners: np.ndarray,
+                 length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of text, end to end in ``data``, the smallest owner of each of their stretches of
+    ``length`` bytes: how many owners are listed for each run, and all of them.  One
+    stands for the whole run if every run with its seed reads the same."""
+    texts, starts = Stretches(data, sizes), np.cumsum(sizes) - sizes
+    seeds = texts.hashes(starts + places, max(1, int(length * SEED_SHARE)))
+    runs = equal_stretches(texts, starts, mix(seeds + (places << 32 | sizes).astype(np.uint64)), sizes)
+    owners = _smallest(runs, owners)
+    order = np.argsort(seeds, kind="stable")
+    cuts = np.flatnonzero(np.concatenate(([True], seeds[order][1:] != seeds[order][:-1]))) if len(order) else order
+    mixed = np.zeros(len(runs), dtype=bool)
+    if len(cuts):
+        differ = np.minimum.reduceat(runs[order], cuts) != np.maximum.reduceat(runs[order], cuts)
+        mixed[order] = np.repeat(differ, np.diff(np.append(cuts, len(order))))
+    # Of equal runs one is taken apart into its stretches.
+    _, some, back = np.unique(runs[mixed], return_index=True, return_inverse=True)
+    some = np.flatnonzero(mixed)[some]
+    counts = sizes[some] - length + 1
+    each = _spread(starts[some], counts)
+    to_seed = np.repeat(starts[some] + places[some], counts) - each
+    same = equal_stretches(texts, each, mix(np.repeat(seeds[some], counts) + to_seed.astype(np.uint64)),
+                           np.full(len(each), length))
+    least = _smallest(same, np.repeat(owners[some], counts))
+    listed = np.ones(len(runs), dtype=np.int64)
+    listed[mixed] = counts[back]
+    out, at = np.empty(listed.sum(), dtype=np.int64), np.cumsum(listed) - listed
+    out[at[~mixed]] = owners[~mixed]
+    out[_spread(at[mixed], listed[mixed])] = least[_spread((np.cumsum(counts) - counts)[back], counts[back])]
+    return listed, out
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -103,104 +195,91 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     alike.  Rows without an id are left out; other columns are ignored; an empty
     table gives an empty result."""
     groups, parts = in_groups(docs, doc_id, text)
+    parts *= 4
+
+    def send_seeds(table: pa.Table):
+        keys = np.unique(short_keys(_runs(*utf8(opened(table)), length)[3], parts))
+        return keys, np.ones(len(keys), dtype=np.int64)
 
-    def runs(table: pa.Table) -> list[tuple]:
+    def shared(table: pa.Table, answers: pa.Table):
+        """The group's text and its runs whose seed is in several documents: start,
+        number of stretches, place of the seed, seed, owner, and the number of the
+        run among the group's different ones, of which the last array gives one each."""
         data, offsets = utf8(opened(table))
-        ids, found = table["doc_id"].to_numpy(), []
-        for first, end in slabs(offsets, SLAB):
-            part, bounds = data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
-            sums, at, counts, place, seeds, whole = _seeds(part, bounds, length)
-            owner = ids[first:end][np.searchsorted(bounds, at, side="right") - 1] if len(at) else at
-            found.append((bounds, part, sums, at, counts, place, short_keys(seeds, parts), whole, owner))
-        return found
-
-    def by_seed(found: list[tuple]):
-        """Distinct seeds with their runs' hash, tagged so that a sum tells
-        whether all runs are alike; and the seeds with several owners or runs."""
-        seeds, whole, owner = (np.concatenate([np.zeros(0, t), *(f[i] for f in found)])
-                               for i, t in ((6, np.uint64), (7, np.uint64), (8, np.int64)))
-        order = np.argsort(seeds, kind="stable")
-        seeds, whole, owner = seeds[order], (whole[order] >> np.uint64(25)).astype(np.int64), owner[order]
-        cuts = np.flatnonzero(np.concatenate(([True], seeds[1:] != seeds[:-1]))) if len(seeds) else order
-        if not len(cuts):
-            return seeds, owner, owner > 0, owner > 0
-        low, high = np.minimum.reduceat(whole, cuts), np.maximum.reduceat(whole, cuts)
-        mixed = low != high
-        shared = np.minimum.reduceat(owner, cuts) != np.maximum.reduceat(owner, cuts)
-        return seeds[cuts], TAG + np.where(mixed, (low * 31 + high) % TAG, low), shared, mixed
+        starts, counts, places, seeds, whole = _runs(data, offsets, length)
+        owners = table["doc_id"].to_numpy()[np.searchsorted(offsets, starts, side="right") - 1]
+        keys, inverse = np.unique(short_keys(seeds, parts), return_inverse=True)
+        low, high = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), np.iinfo(np.int64).min)
+        np.minimum.at(low, inverse, owners)
+        np.maximum.at(high, inverse, owners)
+        several = ((low < high) | (look_up(answered(answers), keys, 0) > 0))[inverse]
+        starts, counts, places, seeds, whole, owners = (
+            x[several] for x in (starts, counts, places, seeds, whole, owners))
+        _, some, number = np.unique(whole, return_index=True, return_inverse=True)
+        alone = np.flatnonzero((counts != counts[some][number]) | ~equal_bytes(
+            data, starts, starts[some][number], np.minimum(counts, counts[some][number]) + length - 1))
+        number[alone] = len(some) + np.arange(len(alone))  # equal hashes of different runs
+        return data, offsets, starts, counts, places, seeds, owners, number, np.concatenate((some, alone))
 
-    def send_seeds(table: pa.Table):
-        return by_seed(runs(table))[:2]
-
-    def suspects(table: pa.Table, answers: pa.Table, sort: bool):
-        """Per run of documents: runs that are alike wherever their seed occurs,
-        and the single stretches of the other shared runs."""
-        found = runs(table)
-        seeds, tags, shared, mixed = by_seed(found)
-        totals = look_up(answered(answers), seeds, 0)
-        shared, mixed = shared | (totals > 0), mixed | (totals % np.maximum(tags, 1) != 0)
-        for bounds, part, sums, at, counts, place, keys, whole, owner in found:
-            known = np.searchsorted(seeds, keys)
-            alike, apart = np.flatnonzero(shared[known] & ~mixed[known]), np.flatnonzero(shared[known] & mixed[known])
-            each = np.repeat(apart, counts[apart])
-            step = np.arange(len(each)) - np.repeat(np.cumsum(counts[apart]) - counts[apart], counts[apart])
-            starts = at[each] + step
-            # Equal stretches hold the seed at the same distance from their start.
-            classes = mix(keys[each] + (place[each] - starts).astype(np.uint64))
-            yield (bounds, part, (at[alike], counts[alike] + length - 1, whole[alike], owner[alike]),
-                   _classes(part, sums, starts, classes, owner[each], length) if sort else
-                   (starts, None, window_hashes(sums, starts, length), owner[each]))
-
-    def send_stretches(table: pa.Table, answers: pa.Table):
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for _, _, alike, apart in suspects(table, answers, sort=False):
-            keys += [alike[2], apart[2]]
-            owners += [alike[3], apart[3]]
-        return firsts(np.concatenate(keys), np.concatenate(owners))
+    def send_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
+        data, _, starts, counts, places, seeds, owners, number, some = shared(table, answers)
+        least = np.full(len(some), np.iinfo(np.int64).max)
+        np.minimum.at(least, number, owners)
+        part = ranges(seeds[some], parts).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part, some, least = part[order], some[order], least[order]
+        sizes = counts[some] + length - 1
+        runs = np.stack((order, sizes, places[some] - starts[some]), axis=1).astype(np.int32)
+        body, ends = data[_spread(starts[some], sizes)], np.append(0, np.cumsum(sizes))
+        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        spans = list(zip(cuts[:-1], cuts[1:]))
+        return pa.table({"part": pa.array(part[cuts[:-1]], pa.int32()),
+                         "grp": pa.array([table["grp"][0].as_py()] * len(spans), pa.int32()),
+                         "runs": pa.array([runs[a:b].tobytes() for a, b in spans], pa.binary()),
+                         "owners": pa.array([least[a:b].tobytes() for a, b in spans], pa.binary()),
+                         "bytes": pa.array([body[ends[a]:ends[b]].tobytes() for a, b in spans], pa.binary())})
+
+    def decide(table: pa.Table) -> pa.Table:
+        runs = [np.frombuffer(r, np.int32).reshape(-1, 3) for r in table["runs"].to_pylist()]
+        number, sizes, places = np.concatenate(runs).astype(np.int64).T
+        owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
+        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+        listed, first = first_owners(data, sizes, places, owners, length)
+        ends, at = np.append(0, np.cumsum(listed)), np.append(0, np.cumsum([len(r) for r in runs]))
+        heads = np.stack((number, listed), axis=1).astype(np.int32)
+        return pa.table({"part": pc.subtract(-1, table["part"]).cast(pa.int32()), "grp": table["grp"],
+                         "keys": pa.array([heads[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
+                         "vals": pa.array([first[ends[a]:ends[b]].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         second = pc.less(answers["part"], 0)
-        known = answered(answers.filter(second), wide=True)
-        found = list(suspects(table, answers.filter(pc.invert(second)), sort=True))
-        own = firsts(np.concatenate([np.zeros(0, np.uint64), *(x[2] for f in found for x in f[2:])]),
-                     np.concatenate([np.zeros(0, np.int64), *(x[3] for f in found for x in f[2:])]))
-        sizes, removed, kept = [], [], []
-        for bounds, part, *both in found:
-            edges = np.zeros(len(part) + 1, dtype=np.int32)
-            for at, size, keys, owner in both:
-                gone = np.minimum(look_up(own, keys, NONE), look_up(known, keys, NONE)) < owner
-                np.add.at(edges, at[gone], 1)
-                np.add.at(edges, at[gone] + size[gone], -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                spans = np.flatnonzero(np.diff(gone[a:b], prepend=False, append=False)).reshape(-1, 2)
-                sizes.append(b - a)
-                removed.append([{"start": int(s), "end": int(e)} for s, e in spans])
-                kept.append((part[a:b][~gone[a:b]] if len(spans) else part[a:b]).tobytes())
+        data, offsets, starts, counts, _, _, owners, number, some = shared(table, answers.filter(pc.invert(second)))
+        answers = answers.filter(second)
+        heads = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.int32).reshape(-1, 2).astype(np.int64)
+        first = np.frombuffer(b"".join(answers["vals"].to_pylist()), np.int64)
+        listed, at = np.zeros(len(some), np.int64), np.zeros(len(some), np.int64)
+        listed[heads[:, 0]], at[heads[:, 0]] = heads[:, 1], np.cumsum(heads[:, 1]) - heads[:, 1]
+        edges = np.zeros(len(data) + 1, dtype=np.int32)
+        for apart in (False, True):
+            mine = np.flatnonzero((listed[number] > 1) == apart)
+            each = np.repeat(mine, counts[mine]) if apart else mine
+            own = _spread(at[number[mine]], counts[mine]) if apart else at[number[mine]]
+            begin = _spread(starts[mine], counts[mine]) if apart else starts[mine]
+            gone = first[own] < owners[each]
+            np.add.at(edges, begin[gone], 1)
+            np.add.at(edges, begin[gone] + length + (0 if apart else counts[mine][gone] - 1), -1)
+        gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
+        removed, kept = [], []
+        for a, b in zip(offsets[:-1], offsets[1:]):
+            spans = np.flatnonzero(np.diff(gone[a:b], prepend=False, append=False)).reshape(-1, 2)
+            removed.append([{"start": int(s), "end": int(e)} for s, e in spans])
+            kept.append((data[a:b][~gone[a:b]] if len(spans) else data[a:b]).tobytes())
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        return pa.table({"doc_id": table["doc_id"], "n_bytes": pa.array(sizes, pa.int64()),
+        return pa.table({"doc_id": table["doc_id"], "n_bytes": pa.array(np.diff(offsets), pa.int64()),
                          "removed": pa.array(removed, pa.list_(span)), "kept": pa.array(kept, pa.binary())})
 
     seeds = ask(groups, send_seeds, np.add)
-    stretches = ask(groups, send_stretches, np.minimum, parts, seeds)
-    both = seeds.union(stretches.withColumn("part", -F.col("part") - 1))
+    runs = groups.groupBy("grp").cogroup(seeds.groupBy("grp")).applyInArrow(send_runs, RUNS)
+    both = seeds.union(runs.groupBy("part").applyInArrow(decide, PACKED))
     return groups.groupBy("grp").cogroup(both.groupBy("grp")).applyInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
-
-
-def _classes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, classes: np.ndarray, owner: np.ndarray,
-             length: int):
-    """Stretches in suffix order: start, size, key and owner.  Neighbours with a
-    full common extension get one key, once their bytes agree as well."""
-    grouped = np.argsort(classes, kind="stable")
-    starts, owner = starts[grouped], owner[grouped]
-    order = sort_suffixes(data, sums, starts, classes[grouped], length)
-    starts, owner = starts[order], owner[order]
-    keys = window_hashes(sums, starts, np.full(len(starts), length))
-    same = np.flatnonzero(keys[1:] == keys[:-1])
-    steps = np.arange(length)
-    for at in range(0, len(same), 1 << 14):
-        some = same[at:at + (1 << 14)]
-        differ = (data[starts[some][:, None] + steps] != data[starts[some + 1][:, None] + steps]).any(axis=1)
-        keys[some[differ] + 1] = mix(keys[some[differ] + 1] + np.uint64(1))
-    return starts, np.full(len(starts), length), keys, owner

@@ -6,8 +6,7 @@ import pytest
 from aurochs.llm import shared_keys
 from aurochs.llm.block_repeats import remove_repeated_words
 from aurochs.llm.jaccard_join import jaccard_components
-from aurochs.llm.rolling import BYTE_VALUES, prefix_sums
-from aurochs.llm.suffix_repeats import remove_repeated_bytes, sort_suffixes
+from aurochs.llm.suffix_repeats import Stretches, remove_repeated_bytes, sort_suffixes
 from tests.llm.rows import documents, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,7 +54,7 @@ def test_suffixes_sort_by_class_and_text():
     rng = np.random.RandomState(5)
     data = rng.randint(97, 99, 3000).astype(np.uint8)
     starts, classes = rng.randint(0, 2900, 500), np.sort(rng.randint(0, 7, 500))
-    order = sort_suffixes(data, prefix_sums(BYTE_VALUES[data]), starts, classes, 60)
+    order = sort_suffixes(Stretches(data, np.array([3000])), starts, classes, np.full(500, 60))
     assert order.tolist() == sorted(range(500), key=lambda i: (classes[i], data[starts[i]:starts[i] + 60].tobytes()))
 
 
