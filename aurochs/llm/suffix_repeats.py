@@ -148,6 +148,11 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     return [np.concatenate(column) for column in zip(*found)]
 
 
+def in_order(table: pa.Table) -> pa.Table:
+    """A group's rows in one order, however they arrived: runs are numbered by it."""
+    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def first_owners(data: np.ndarray, sizes: np.ndarray, places: np.ndarray, owners: np.ndarray,
                  length: int) -> tuple[np.ndarray, np.ndarray]:
     """For runs of text, end to end in ``data``, the smallest owner of each of their stretches of
@@ -222,7 +227,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         return data, offsets, starts, counts, places, seeds, owners, number, np.concatenate((some, alone))
 
     def send_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        data, _, starts, counts, places, seeds, owners, number, some = shared(table, answers)
+        data, _, starts, counts, places, seeds, owners, number, some = shared(in_order(table), answers)
         least = np.full(len(some), np.iinfo(np.int64).max)
         np.minimum.at(least, number, owners)
         part = ranges(seeds[some], parts).astype(np.int64)
@@ -252,7 +257,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                          "vals": pa.array([first[ends[a]:ends[b]].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        second = pc.less(answers["part"], 0)
+        table, second = in_order(table), pc.less(answers["part"], 0)
         data, offsets, starts, counts, _, _, owners, number, some = shared(table, answers.filter(pc.invert(second)))
         answers = answers.filter(second)
         heads = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.int32).reshape(-1, 2).astype(np.int64)

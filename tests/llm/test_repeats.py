@@ -1,12 +1,13 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aurochs.llm import shared_keys
 from aurochs.llm.block_repeats import remove_repeated_words
 from aurochs.llm.jaccard_join import jaccard_components
-from aurochs.llm.suffix_repeats import Stretches, remove_repeated_bytes, sort_suffixes
+from aurochs.llm.suffix_repeats import Stretches, in_order, remove_repeated_bytes, sort_suffixes
 from tests.llm.rows import documents, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,3 +87,8 @@ def test_chain_of_links_is_one_component(spark):
 def test_empty_tables(spark):
     for job in (remove_repeated_words, remove_repeated_bytes, jaccard_components):
         assert job(table(spark, [])).collect() == []
+
+
+def test_rows_of_a_group_may_arrive_in_any_order():
+    rows = pa.table({"doc_id": [3, 1, 3, 2], "text": [b"b", b"c", b"a", None]})
+    assert in_order(rows) == in_order(rows.take([2, 3, 0, 1])) == rows.take([1, 3, 2, 0])
