@@ -18,13 +18,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from aurochs.llm.rolling import (BASE, BYTE_VALUES, INVERSE, inside, mix, powers, prefix_sums, rolling_hashes, utf8,
                                  window_hashes)
 from aurochs.llm.shared_keys import PACKED, answered, ask, in_groups, look_up, opened, ranges, short_keys
 
-SEED_SHARE = 0.64
+SEED_SHARE = 0.4
+TURNS = 8  # a task takes its runs in turns, to hold less at once
 SLAB = 1 << 18
 LOW = np.uint64(20)  # bits for a place within a slab
 RUNS = "part int, grp int, runs binary, owners binary, bytes binary"
@@ -32,7 +34,9 @@ RUNS = "part int, grp int, runs binary, owners binary, bytes binary"
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``starts[i], starts[i] + 1, ...``, ``counts[i]`` of them, one after another."""
-    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    places = np.repeat(starts - np.cumsum(counts) + counts, counts)
+    places += np.arange(len(places))
+    return places
 
 
 class Stretches:
@@ -230,31 +234,41 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         data, _, starts, counts, places, seeds, owners, number, some = shared(in_order(table), answers)
         least = np.full(len(some), np.iinfo(np.int64).max)
         np.minimum.at(least, number, owners)
-        part = ranges(seeds[some], parts).astype(np.int64)
+        part = ranges(seeds[some], parts * TURNS).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        part, some, least = part[order], some[order], least[order]
+        some, least, (part, turn) = some[order], least[order], divmod(part[order], TURNS)
         sizes = counts[some] + length - 1
-        runs = np.stack((order, sizes, places[some] - starts[some]), axis=1).astype(np.int32)
-        body, ends = data[_spread(starts[some], sizes)], np.append(0, np.cumsum(sizes))
+        runs = np.stack((order, sizes, places[some] - starts[some], turn), axis=1).astype(np.int32)
         cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-        spans = list(zip(cuts[:-1], cuts[1:]))
+        spans, packer = list(zip(cuts[:-1], cuts[1:])), zstandard.ZstdCompressor(level=1)
         return pa.table({"part": pa.array(part[cuts[:-1]], pa.int32()),
                          "grp": pa.array([table["grp"][0].as_py()] * len(spans), pa.int32()),
                          "runs": pa.array([runs[a:b].tobytes() for a, b in spans], pa.binary()),
                          "owners": pa.array([least[a:b].tobytes() for a, b in spans], pa.binary()),
-                         "bytes": pa.array([body[ends[a]:ends[b]].tobytes() for a, b in spans], pa.binary())})
+                         "bytes": pa.array([packer.compress(data[_spread(starts[some[a:b]], sizes[a:b])].tobytes())
+                                            for a, b in spans], pa.binary())})
 
     def decide(table: pa.Table) -> pa.Table:
-        runs = [np.frombuffer(r, np.int32).reshape(-1, 3) for r in table["runs"].to_pylist()]
-        number, sizes, places = np.concatenate(runs).astype(np.int64).T
+        unpacker = zstandard.ZstdDecompressor()
+        runs = [np.frombuffer(r, np.int32).reshape(-1, 4) for r in table["runs"].to_pylist()]
+        number, sizes, places, turns = np.concatenate(runs).T.astype(np.int64)
         owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
-        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
-        listed, first = first_owners(data, sizes, places, owners, length)
-        ends, at = np.append(0, np.cumsum(listed)), np.append(0, np.cumsum([len(r) for r in runs]))
-        heads = np.stack((number, listed), axis=1).astype(np.int32)
+        data = np.frombuffer(b"".join(map(unpacker.decompress, table["bytes"].to_pylist())), np.uint8)
+        starts, listed, found = np.cumsum(sizes) - sizes, np.empty(len(sizes), np.int64), []
+        for turn in np.unique(turns):
+            mine = np.flatnonzero(turns == turn)
+            listed[mine], first = first_owners(data[_spread(starts[mine], sizes[mine])], sizes[mine], places[mine],
+                                               owners[mine], length)
+            found.append((mine, first))
+        ends = np.append(0, np.cumsum(listed))
+        least = np.empty(ends[-1], dtype=np.int64)
+        for mine, first in found:
+            least[_spread(ends[mine], listed[mine])] = first
+        heads, at = np.stack((number, listed), axis=1).astype(np.int32), np.append(0, np.cumsum([len(r) for r in runs]))
+        spans = list(zip(at[:-1], at[1:]))
         return pa.table({"part": pc.subtract(-1, table["part"]).cast(pa.int32()), "grp": table["grp"],
-                         "keys": pa.array([heads[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
-                         "vals": pa.array([first[ends[a]:ends[b]].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+                         "keys": pa.array([heads[a:b].tobytes() for a, b in spans], pa.binary()),
+                         "vals": pa.array([least[ends[a]:ends[b]].tobytes() for a, b in spans], pa.binary())})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, second = in_order(table), pc.less(answers["part"], 0)
