@@ -1,7 +1,7 @@
 """On-time flight reports: parse positional records, lookups, delay means.
 
-Every report aggregates the flights first and joins the (small, size-checked)
-name lookups afterwards.  The airport reports explode each flight into its two
+Every report aggregates the flights first and joins the name
+lookups afterwards.  The airport reports explode each flight into its two
 roles so one scan and one aggregate serve both origin and destination.
 """
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aurochs.functions.datetime import from_utc_wall
 from aurochs.functions.hashing import hash_bucket, loglog_bucket, loglog_zeros
+from aurochs.functions.text import file_lines
 from aurochs.session import checkpoint_root
 
 LOGLOG_BITS = 4
@@ -174,14 +175,19 @@ def bloom_bits(slots: DataFrame, num_slots: int = BLOOM_SLOTS) -> str:
     return "".join("1" if i in set_slots else "0" for i in range(num_slots))
 
 
-def bloom_flags_line(line, bits: str, num_slots: int = BLOOM_SLOTS):
-    """True when any single-space token of the line hits a set slot."""
-    toks = F.split(line, " ", -1)
-    return F.exists(toks, lambda t: F.substring(F.lit(bits), hash_bucket(t, num_slots) + 1, 1) == "1")
+def bloom_screen(files: DataFrame, bits: str, num_slots: int = BLOOM_SLOTS) -> DataFrame:
+    """Lines ``(path, line_no, line)`` of ``files(path, content)`` of which no
+    single-space token hits a set slot (false positives are dropped too).
 
+    Each file's different tokens are hashed once, and its lines are searched for
+    the flagged ones.  Stateless, so the same expression screens a stream."""
+    def hit(token):
+        return F.substring(F.lit(bits), hash_bucket(token, num_slots) + 1, 1) == "1"
 
-def bloom_screen(lines: DataFrame, bits: str, line: str = "line",
-                 num_slots: int = BLOOM_SLOTS) -> DataFrame:
-    """Lines with no flagged token (false positives are dropped too).
-    Stateless, so the same expression screens a stream."""
-    return lines.where(~bloom_flags_line(F.col(line), bits, num_slots))
+    def passed(flagged):
+        lines = F.transform(file_lines("content"), lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("line")))
+        return F.filter(lines, lambda row: ~F.arrays_overlap(F.split(row["line"], " ", -1), flagged))
+
+    flagged = F.filter(F.array_distinct(F.split("content", "[ \n]", -1)), hit)
+    # Inside a lambda the flagged tokens are a value, so they are found once a file.
+    return files.select("path", F.inline(F.flatten(F.transform(F.array(flagged), passed))))

@@ -1,9 +1,8 @@
 """Text jobs over a corpus table ``(path, content)``.
 
-Tokens are produced with JVM regex functions and exploded in place; lookups
-(lexicon, stop words) are joined as size-checked broadcasts so the token
-stream is never shuffled for a lookup.  Only the aggregates shuffle, after a
-map-side partial aggregate.
+Tokens are produced with JVM regex functions and exploded in place.  Lookups are
+plain joins, which Spark broadcasts if their size allows.  Only the aggregates
+shuffle, after a map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from aurochs.functions.text import path_author, path_title, tokenize
 from aurochs.operators.relational import sum_by_key
 from aurochs.session import checkpoint_root
 
+STOP_LIST = 10_000  # words that a plan may hold
 SPEECH_PREFIX = "speeches/"
 STORY_PREFIX = "stories/"
 
@@ -55,10 +55,16 @@ def word_count_whitespace(lines: DataFrame, value: str = "line") -> DataFrame:
 
 
 def without_stopwords(texts: DataFrame, stop_words: DataFrame, key: str = "path",
-                      words: str = "words") -> DataFrame:
+                      words: str = "words", most: int = STOP_LIST) -> DataFrame:
     """``texts`` with the words of ``stop_words(word)`` taken out of the array
-    ``words``, order and repeats kept.  The list may have any length: it is
-    joined with the words.  A text that loses every word keeps an empty array."""
+    ``words``, order and repeats kept.  A text that loses every word keeps an empty
+    array.
+
+    A list of up to ``most`` words goes into the plan, so texts are read once and
+    stay where they are.  A longer one is joined with the words."""
+    listed = [row["word"] for row in stop_words.select("word").distinct().limit(most + 1).collect()]
+    if len(listed) <= most:
+        return texts.withColumn(words, F.filter(words, lambda word: ~word.isin(listed)))
     placed = texts.select(key, F.posexplode(words).alias("_pos", "word"))
     kept = (placed.join(stop_words.select("word"), "word", "left_anti").groupBy(key)
             .agg(F.array_sort(F.collect_list(F.struct("_pos", "word")))["word"].alias("_kept")))
@@ -77,18 +83,23 @@ def clean_corpus(files: DataFrame, stop_words: DataFrame) -> DataFrame:
 def words_by_length(files: DataFrame) -> DataFrame:
     """Per file and token length, the tokens of that length in text order.
 
-    Done inside each row with higher-order functions, so no token is shuffled."""
-    toks = tokenize(F.col("content"), "whitespace")
-    lengths = F.array_sort(F.array_distinct(F.transform(toks, lambda t: F.char_length(t))))
-    groups = F.transform(lengths, lambda n: F.struct(
-        n.cast("int").alias("length"),
-        F.filter(toks, lambda t: F.char_length(t) == n).alias("words")))
-    return files.select("path", F.inline(groups))
+    Done inside each row: the tokens are sorted by length once and cut where it
+    changes, so no token is shuffled and the cost doesn't grow with the lengths."""
+    def cut(placed):
+        changes = F.filter(F.transform(placed, lambda _, i: i), lambda i: (i == 0) | (
+            F.get(placed, i)["length"] != F.get(placed, i - 1)["length"]))
+        return F.flatten(F.transform(F.array(changes), lambda starts: F.transform(starts, lambda start, k: F.struct(
+            F.get(placed, start)["length"].alias("length"),
+            F.slice(placed, start + 1, F.coalesce(F.get(starts, k + 1), F.size(placed)) - start)["word"].alias("words")))))
+
+    placed = F.sort_array(F.transform(tokenize(F.col("content"), "whitespace"), lambda word, i: F.struct(
+        F.char_length(word).alias("length"), i.alias("place"), word.alias("word"))))
+    # Inside a lambda the sorted tokens are a value, so they are made once a file.
+    return files.select("path", F.inline(F.flatten(F.transform(F.array(placed), cut))))
 
 
 def token_scores(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Tokens (column ``word``) that are lexicon words, with their score; the
-    lexicon is a size-checked broadcast, so tokens are not shuffled."""
+    """Tokens (column ``word``) that are lexicon words, with their score."""
     return tokens.join(lexicon.select("word", "score"), "word")
 
 

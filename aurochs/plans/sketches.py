@@ -11,7 +11,6 @@ from aurochs.operators import sketches as ops
 from aurochs.plans.text import LEXICON_PARSE_SQL, lexicon
 from aurochs.sources.sinks import sink_text
 from aurochs.sources.tables import read_table
-from aurochs.sources.text import corpus_lines
 
 SAMPLE_A, SAMPLE_B = 1, 2
 HASH_BUCKETS = 1500
@@ -81,8 +80,7 @@ def bloom_build(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def bloom_filter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus lines that pass the Bloom filter, numbered per file."""
     bits = ops.bloom_bits(bloom_build(spark, data_dir))
-    lines = corpus_lines(read_table(spark, data_dir, "corpus_files"))
-    return ops.bloom_screen(lines, bits)
+    return ops.bloom_screen(read_table(spark, data_dir, "corpus_files"), bits)
 
 
 def _hash_sql(expr: str, n: int) -> str:

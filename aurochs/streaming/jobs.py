@@ -61,7 +61,7 @@ def run_word_count(files: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 def run_bloom_filter(files: DataFrame, bits: str, out: str, checkpoint: str) -> DataFrame:
     """Kept lines appended to a file sink (exactly once through its log)."""
-    kept = sketches.bloom_screen(corpus_lines(files), bits)
+    kept = sketches.bloom_screen(files, bits)
     run_available(kept, checkpoint, output_mode="append", path=out)
     return files.sparkSession.read.parquet(out)
 

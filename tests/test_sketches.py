@@ -39,9 +39,10 @@ def test_convergence_matches_brute_force(spark):
 def test_bloom_screen_drops_flagged_tokens(spark):
     words = spark.createDataFrame([("hate",), ("awful",)], "word string")
     bits = ops.bloom_bits(ops.bloom_slots(words))
-    lines = spark.createDataFrame([("i hate it",), ("Hate it",), ("fine day",), ("awful",)], "line string")
-    kept = {r.line for r in ops.bloom_screen(lines, bits).collect()}
-    assert "i hate it" not in kept and "awful" not in kept and "fine day" in kept
+    files = spark.createDataFrame([("a", "i hate it\nHate it\n\nfine day\nawful\n"), ("b", "fine"), ("c", "")],
+                                  "path string, content string")
+    assert {tuple(r) for r in ops.bloom_screen(files, bits).collect()} == {
+        ("a", 2, "Hate it"), ("a", 3, ""), ("a", 4, "fine day"), ("b", 1, "fine")}
 
 
 def test_against_sql(spark, sf001):
