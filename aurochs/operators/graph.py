@@ -129,7 +129,7 @@ def rank_vs_index(areas: DataFrame, ranks: DataFrame) -> DataFrame:
                     F.when(F.col("hardship") != 0, 1.0 / F.col("hardship")).alias("inverse_hardship")))
 
 
-def damped_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def damped_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-6) -> DataFrame:
     """``(node, n_in, score)`` for every distinct ``node``: the share of time that
     a visitor spends there who follows a random link with probability
     ``damping`` and else, or where there is no link, goes to any node.
@@ -146,17 +146,16 @@ def damped_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toler
     n_out = known.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
     edges = known.join(n_out, "src").checkpoint(eager=True)
     n_in = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n_in"))
-    scores = nodes.join(n_in, "node", "left").select(
-        "node", F.coalesce("n_in", F.lit(0)).alias("n_in"), F.lit(1 / max(n, 1)).alias("score"))
-    change = 1.0
+    # A score is what flows in along links and an equal part of the rest.
+    step = nodes.join(n_in, "node", "left").select(
+        "node", F.coalesce("n_in", F.lit(0)).alias("n_in"), F.lit(0.0).alias("flow"))
+    total, change = 0.0, 1.0
     while n and change * damping / (1 - damping) > tolerance * (1 - damping) / n:
-        flow = (edges.join(scores.select(F.col("node").alias("src"), "score"), "src")
+        score = F.col("flow") + (1 - total) / n
+        flow = (edges.join(step.select(F.col("node").alias("src"), score.alias("score")), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("flow")))
-        step = (scores.join(flow, "node", "left")
-                .select("node", "n_in", F.col("score").alias("last"), F.coalesce("flow", F.lit(0.0)).alias("flow"))
-                .checkpoint(eager=True))
-        # What doesn't flow along links is spread over all nodes.
-        rest = (1 - step.agg(F.sum("flow")).first()[0]) / n
-        change = step.agg(F.sum(F.abs(F.col("flow") + rest - F.col("last")))).first()[0]
-        scores = step.select("node", "n_in", (F.col("flow") + rest).alias("score"))
-    return scores
+        step = (step.withColumnRenamed("flow", "last").join(flow, "node", "left")
+                .select("node", "n_in", "last", F.coalesce("flow", F.lit(0.0)).alias("flow")).checkpoint(eager=True))
+        before, (total, moved) = total, step.agg(F.sum("flow"), F.sum(F.abs(F.col("flow") - F.col("last")))).first()
+        step, change = step.drop("last"), moved + abs(total - before)
+    return step.select("node", "n_in", (F.col("flow") + (1 - total) / max(n, 1)).alias("score"))

@@ -8,11 +8,14 @@ higher-order functions; only the final variation is an aggregate.
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurochs.functions.numeric import rate_per_1000
-from aurochs.functions.postag import PENN_TAGS, pos_tag
+from aurochs.functions.postag import PENN_TAGS, LexiconTagger, pos_tag
 from aurochs.functions.text import path_title, tokenize
 from aurochs.operators.relational import coefficient_of_variation
 from aurochs.operators.text import without_stopwords
@@ -34,7 +37,7 @@ def tagged_words(stories: DataFrame):
 
 def pos_tags(stories: DataFrame) -> DataFrame:
     """``(path, pos, word, tag)`` for every cleaned word (pos from 1)."""
-    return (stories.select("path", F.posexplode(tagged_words(stories)).alias("_p", "_t"))
+    return (with_tags(stories).select("path", F.posexplode("tagged").alias("_p", "_t"))
             .select("path", (F.col("_p") + 1).cast("int").alias("pos"),
                     F.col("_t.word").alias("word"), F.col("_t.tag").alias("tag")))
 
@@ -58,6 +61,26 @@ def tag_with(stories: DataFrame, tagger) -> DataFrame:
     return stories.mapInPandas(run, f"{fields}, tagged array<struct<word:string,tag:string>>")
 
 
+def fit_tagger(lexicon: DataFrame, stories: DataFrame) -> LexiconTagger:
+    """A tagger from ``lexicon(word, tag)``, the words of a language, which every
+    task holds.  Which tags follow each other is counted over neighbouring words of
+    all stories that have one tag each."""
+    entries = [(row["word"], row["tag"]) for row in lexicon.select("word", "tag").collect()]
+    known = LexiconTagger(entries).known
+    single = {word: next(iter(tags)) for word, tags in known.items() if len(tags) == 1}
+
+    def pairs(batches):
+        for pdf in batches:
+            found = Counter()
+            for words in pdf["words"]:
+                tags = [single.get(word) for word in words]
+                found.update((a, b) for a, b in zip(tags, tags[1:]) if a and b)
+            yield pd.DataFrame([(a, b, n) for (a, b), n in found.items()], columns=["a", "b", "n"])
+
+    counted = stories.select("words").mapInPandas(pairs, "a string, b string, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return LexiconTagger(entries, {(row["a"], row["b"]): row["n"] for row in counted.collect()})
+
+
 def _words_of(tagged, tag: str):
     return F.transform(F.filter(tagged, lambda x: x["tag"] == tag), lambda x: x["word"])
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aurochs.operators import pos as ops
 from aurochs.plans.text import corpus, stopwords
+from aurochs.sources.tables import read_table
 
 
 def stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.cleaned_stories(corpus(spark, data_dir), stopwords(spark, data_dir))
+    """Cleaned stories with the tag of every word, by the part-of-speech lexicon."""
+    cleaned = ops.cleaned_stories(corpus(spark, data_dir), stopwords(spark, data_dir))
+    return ops.tag_with(cleaned, ops.fit_tagger(read_table(spark, data_dir, "pos_lexicon"), cleaned))
 
 
 def story_pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:

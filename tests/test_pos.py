@@ -43,3 +43,23 @@ def test_callers_tagger(spark):
 
     table = ops.class_table(ops.tag_with(st, upper_tagger)).first()
     assert table.NN == ["alpha"] and table.VB == ["beta", "gamma"]
+
+
+def test_lexicon_tagger_weighs_neighbours_and_endings(spark):
+    # A made-up lexicon in which "light" and "run" have two tags each.
+    lexicon = [("the", "DT"), ("dog", "NN"), ("dogs", "NNS"), ("light", "NN"), ("Light", "VB"), ("can", "MD"), ("red", "JJ"),
+               ("slowly", "RB"), ("kindly", "RB"), ("badly", "RB"), ("tree", "NN"), ("open", "VB"), ("house", "NN")]
+    texts = [["the", "dog", "can", "open", "the", "house"]] * 20 + [["the", "light"], ["dogs", "can", "light", "warmly"], []]
+    stories = spark.createDataFrame([(str(i), words) for i, words in enumerate(texts)], "path string, words array<string>")
+    tagger = ops.fit_tagger(spark.createDataFrame(lexicon, "word string, tag string"), stories)
+    assert tagger.follows[("DT", "NN")] == 40
+    assert tagger(["the", "light"]) == ["DT", "NN"] and tagger(["dogs", "can", "light"]) == ["NNS", "MD", "VB"]
+    assert tagger(["warmly"]) == ["RB"] and tagger(["they"]) == ["PRP"] and tagger([]) == []
+
+
+def test_story_words_have_their_lexicon_tag(spark, sf001):
+    lexicon = dict(spark.read.parquet(f"{sf001}/pos_lexicon.parquet").collect())
+    names = {word.lower() for word in lexicon if word != word.lower()}
+    tags = plans.story_pos_tags(spark, sf001).select("word", "tag").distinct().collect()
+    known = [r for r in tags if r.word in lexicon and r.word not in names]
+    assert len(known) > len(tags) // 2 and all(lexicon[r.word] == r.tag for r in known)
