@@ -14,6 +14,7 @@ from aurochs.plans.sketches import SAMPLE_A, SAMPLE_B, bloom_build
 from aurochs.session import scratch_path
 from aurochs.streaming import jobs
 from aurochs.streaming.io import stream_table
+from aurochs.streaming.pairs import PairFollower
 
 
 def _paths(spark: SparkSession, name: str, state: str | None):
@@ -66,15 +67,20 @@ def stream_sliding_price_avg(spark: SparkSession, data_dir: str, state: str | No
     return jobs.sliding_avg(_ticks(spark, data_dir, "sliding_price_avg", state))
 
 
+def _pair(spark: SparkSession, data_dir: str, name: str, state: str | None) -> PairFollower:
+    follower = PairFollower(*_paths(spark, name, state), [(ANCHOR, OTHER)])
+    follower.start(stream_table(spark, data_dir, "price_bars")).awaitTermination()
+    return follower
+
+
 def stream_aligned_averages(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    ticks = _ticks(spark, data_dir, "aligned_averages", state, [ANCHOR, OTHER])
-    return jobs.aligned_averages(ticks, ANCHOR, OTHER)
+    """Means of two symbols, the second scaled to the first, on their common days."""
+    return _pair(spark, data_dir, "aligned_averages", state).averages(spark).drop("anchor", "other")
 
 
 def stream_trade_signals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    out, ckpt = _paths(spark, "trade_signals", state)
-    result = jobs.run_trade_signals(stream_table(spark, data_dir, "price_bars"), ANCHOR, OTHER, out, ckpt)
-    return result.select("day", "symbol", "side", "shares")
+    """Crossover trades of two symbols, logged as text while the stream runs."""
+    return _pair(spark, data_dir, "trade_signals", state).signals(spark).select("day", "symbol", "side", "shares")
 
 
 STREAM_WORD_COUNT_SQL = """

@@ -48,26 +48,29 @@ class BatchSink:
     """``foreachBatch`` writer storing micro-batch N under ``<path>/batch_id=N``
     with overwrite, so replaying a batch after a failure leaves one copy."""
 
-    def __init__(self, path: str, schema: StructType):
+    def __init__(self, path: str, schema: StructType, fmt: str = "parquet"):
         self.path = path
         self.schema = schema
+        self.fmt = fmt
 
     def init(self, spark: SparkSession) -> None:
         """Create the sink with an empty partition so it can be read before
         any batch arrived."""
-        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
-            os.path.join(self.path, "batch_id=-1"))
+        self.write(spark.createDataFrame([], self.schema), -1)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        df.write.mode("overwrite").format(self.fmt).save(os.path.join(self.path, f"batch_id={batch_id}"))
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add("batch_id", "long")
-        df = spark.read.schema(schema).parquet(self.path)
-        return df if upto is None else df.where(F.col("batch_id") <= upto)
+        return spark.read.schema(schema).format(self.fmt).load(self.path)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What one micro-batch stored; no other batch's files are listed."""
+        return spark.read.schema(self.schema).format(self.fmt).load(os.path.join(self.path, f"batch_id={batch_id}"))
 
 
 def latest_batch(df: DataFrame) -> DataFrame:

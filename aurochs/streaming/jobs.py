@@ -7,20 +7,18 @@ checkpoint: already counted input is not counted again.
 
 from __future__ import annotations
 
-import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 from aurochs.functions.datetime import utc_day, utc_midnight
-from aurochs.functions.numeric import round_half_away_div
 from aurochs.functions.text import tokenize
 from aurochs.operators import sketches
-from aurochs.operators.timeseries import PRICE, moving_averages, rebase
+from aurochs.operators.timeseries import PRICE
 from aurochs.operators.weblogs import timed_client_errors, top_per_hour
 from aurochs.sources.text import corpus_lines
 from aurochs.streaming.io import (BatchSink, latest_batch, latest_per_key, open_state, run_available,
@@ -210,120 +208,6 @@ def sliding_avg(ticks: DataFrame, lengths=(10, 40)) -> DataFrame:
                     "avg_price", "n_ticks"))
 
 
-def aligned_averages(ticks: DataFrame, anchor: str, other: str, keep_sums: bool = False) -> DataFrame:
-    """1-, 10- and 40-day means of the anchor (a) and the rebased other
-    symbol (b) on the days both have a tick."""
-    day_ticks = ticks.select("symbol", "day", "price")
-    pair = rebase(day_ticks, anchor, other)
-    series = (pair.select(F.lit("a").alias("symbol"), "day", F.col("anchor_price").alias("price"))
-              .unionByName(pair.where(F.col("other_price").isNotNull())
-                           .select(F.lit("b").alias("symbol"), "day", F.col("other_price").alias("price"))))
-    ma = moving_averages(series, (1, 10, 40), keep_sums=keep_sums)
-    a = ma.where(F.col("symbol") == "a").drop("symbol")
-    b = ma.where(F.col("symbol") == "b").drop("symbol")
-    a = a.select("day", *[F.col(c).alias(f"a_{c}") for c in a.columns if c != "day"])
-    b = b.select("day", *[F.col(c).alias(f"b_{c}") for c in b.columns if c != "day"])
-    return a.join(b, "day")
-
-
-def trade_signals(aligned: DataFrame, anchor: str, other: str, lot: int = 1000) -> DataFrame:
-    """Crossover trades on the aligned rows: per symbol, buy when its 10-day
-    mean rises strictly above its 40-day mean, sell when it stops being above;
-    the anchor trades ``lot`` shares, the other the same value."""
-    w = Window.orderBy("day")
-    # The 1-day window holds the day's single tick, so its sum is the price.
-    a_units = (F.col("a__s1") * 10000).cast("decimal(38,0)")
-    b_units = (F.col("b__s1") * 10000).cast("decimal(38,0)")
-    b_shares = (round_half_away_div(a_units * (lot * 100), b_units).cast("decimal(38,0)") / 100
-                ).cast("decimal(18,2)")
-    rows = aligned
-    out = []
-    for x, name, shares in (("a", anchor, F.lit(lot).cast("decimal(18,2)")), ("b", other, b_shares)):
-        above = (F.col(f"{x}__s10") * F.col(f"{x}__c40")) > (F.col(f"{x}__s40") * F.col(f"{x}__c10"))
-        flagged = rows.withColumn("_above", above).withColumn("_prev", F.lag("_above").over(w))
-        out.append(flagged.where(F.col("_prev").isNotNull() & (F.col("_above") != F.col("_prev")))
-                   .select("day", F.lit(name).alias("symbol"),
-                           F.when(F.col("_above"), "buy").otherwise("sell").alias("side"),
-                           shares.alias("shares")))
-    return out[0].unionByName(out[1])
-
-
-def signal_line(signals: DataFrame) -> DataFrame:
-    """Add the log line ``(yyyy-MM-dd side N shares SYMBOL)``."""
-    return signals.withColumn("line", F.format_string(
-        "(%s %s %s shares %s)", F.date_format("day", "yyyy-MM-dd"), F.col("side"),
-        F.col("shares").cast("string"), F.col("symbol")))
-
-
-SIGNAL_SCHEMA = schema_of(
-    "day date, symbol string, side string, shares decimal(18,2), line string")
-
-
-class SignalLog:
-    """``foreachBatch`` step of the trade-signal stream.
-
-    Each micro-batch N stores its changed ticks under ``ticks/batch_id=N`` and
-    then appends to ``log/batch_id=N`` the signals of the days that became final
-    in this batch: days after the previous horizon and up to the new one, the
-    horizon being the newest tick day minus the lateness bound.  Everything is
-    derived from tick partitions <= N, so a replayed batch rewrites exactly the
-    same partition; signals of days still open are reported, not logged."""
-
-    def __init__(self, root: str, anchor: str, other: str, lateness_days: int = 40):
-        self.ticks = BatchSink(os.path.join(root, "ticks"), TICK_SCHEMA)
-        self.log = BatchSink(os.path.join(root, "log"), SIGNAL_SCHEMA)
-        self.anchor, self.other, self.lateness = anchor, other, lateness_days
-
-    def init(self, spark) -> None:
-        self.ticks.init(spark)
-        self.log.init(spark)
-
-    def signals_upto(self, spark, batch_id: int | None) -> DataFrame:
-        ticks = merge_ticks(self.ticks.read(spark, batch_id))
-        aligned = aligned_averages(ticks, self.anchor, self.other, keep_sums=True)
-        return signal_line(trade_signals(aligned, self.anchor, self.other))
-
-    def _horizon(self, last_day):
-        return None if last_day is None else F.date_sub(F.lit(last_day), self.lateness)
-
-    def horizons(self, spark, batch_id: int):
-        """Horizons after batch ``batch_id`` and after the batch before it."""
-        row = (self.ticks.read(spark, batch_id)
-               .agg(F.max("day"), F.max(F.when(F.col("batch_id") < batch_id, F.col("day")))).first())
-        return self._horizon(row[0]), self._horizon(row[1])
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        self.ticks.write(df, batch_id)
-        new_h, old_h = self.horizons(spark, batch_id)
-        signals = self.signals_upto(spark, batch_id)
-        if new_h is None:
-            signals = signals.limit(0)
-        else:
-            signals = signals.where(F.col("day") <= new_h)
-            if old_h is not None:
-                signals = signals.where(F.col("day") > old_h)
-        self.log.write(signals.select(*SIGNAL_SCHEMA.fieldNames()), batch_id)
-
-    def result(self, spark) -> DataFrame:
-        """Logged signals plus the signals of days after the last horizon."""
-        logged = self.log.read(spark).drop("batch_id")
-        h = self._horizon(self.ticks.read(spark).agg(F.max("day")).first()[0])
-        tail = self.signals_upto(spark, None)
-        if h is not None:
-            tail = tail.where(F.col("day") > h)
-        return logged.unionByName(tail.select(*SIGNAL_SCHEMA.fieldNames()))
-
-
-def run_trade_signals(bars: DataFrame, anchor: str, other: str, root: str, checkpoint: str) -> DataFrame:
-    spark = bars.sparkSession
-    log = SignalLog(root, anchor, other)
-    log.init(spark)
-    run_available(daily_tick_stream(bars, [anchor, other]), checkpoint, output_mode="update",
-                  foreach_batch=log)
-    return log.result(spark)
-
-
 def run_sliding(bars: DataFrame, out: str, checkpoint: str, lengths=(10, 40)) -> DataFrame:
     """Sliding means over the ticks that the stream has kept so far.  Bars that
     arrive later are added by the next run with the same folders."""

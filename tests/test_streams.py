@@ -1,4 +1,5 @@
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -7,7 +8,8 @@ from aurochs.plans import prices, sketches, streams
 from aurochs.sources.tables import read_table
 from aurochs.streaming import jobs
 from aurochs.streaming.io import stream_files
-from tests.compare import assert_same_rows
+from aurochs.streaming.pairs import PairFollower, follow
+from tests.compare import assert_same_rows, duck_rows
 
 
 def _split(spark, data_dir, name, tmp_path, parts=4, order=None):
@@ -57,20 +59,29 @@ def test_price_streams_equal_batch(spark, sf001, tmp_path):
     ticks = jobs.run_daily_ticks(bars, str(tmp_path / "t"), str(tmp_path / "t_ckpt"))
     batch_ticks = prices.daily_open_ticks(spark, sf001)
     assert_same_rows(ticks.select("symbol", "day", "price").collect(), batch_ticks.collect())
-    aligned = jobs.aligned_averages(ticks, "XAAA", "XAAB")
+    follower = PairFollower(str(tmp_path / "p"), str(tmp_path / "p_ckpt"), [("XAAA", "XAAB")])
+    follower.start(bars).awaitTermination()
+    aligned = follower.averages(spark)
     ma = prices.price_moving_averages(spark, sf001)
     a = ma.where("symbol = 'XAAA'").select("day", "ma10")
     got = {r.day: r.a_ma10 for r in aligned.collect()}
+    assert got
     for r in a.collect():
         if r.day in got:
             assert abs(got[r.day] - r.ma10) < 1e-9
 
 
+def _signals(bars, root, ckpt):
+    follower = PairFollower(root, ckpt, [("XAAA", "XAAB")])
+    follower.start(bars).awaitTermination()
+    return follower.signals(bars.sparkSession)
+
+
 def test_trade_signals_stream_restart(spark, sf001, tmp_path):
     bars, split_dir = _split(spark, sf001, "price_bars", tmp_path, parts=6, order="datetime")
     root, ckpt = str(tmp_path / "sig"), str(tmp_path / "sig_ckpt")
-    first = jobs.run_trade_signals(bars, "XAAA", "XAAB", root, ckpt).collect()
-    second = jobs.run_trade_signals(bars, "XAAA", "XAAB", root, ckpt).collect()
+    first = _signals(bars, root, ckpt).collect()
+    second = _signals(bars, root, ckpt).collect()
     assert sorted(first) == sorted(second)
     keys = [(r.day, r.symbol) for r in first]
     assert len(keys) == len(set(keys))
@@ -78,8 +89,9 @@ def test_trade_signals_stream_restart(spark, sf001, tmp_path):
         sides = [r.side for r in sorted(first, key=lambda r: r.day) if r.symbol == sym]
         assert all(x != y for x, y in zip(sides, sides[1:]))
     # Every logged line has the signal-log format.
-    lines = {r.line for r in spark.read.parquet(os.path.join(root, "log")).collect()}
-    assert all(l.startswith("(") and l.endswith(")") for l in lines)
+    lines = [r.value for r in spark.read.text(os.path.join(root, "log")).collect()]
+    assert lines and len(lines) == len(set(lines))
+    assert all(re.fullmatch(r"\(\d{4}-\d\d-\d\d (buy|sell) \d+\.\d\d shares XAA[AB]\)", line) for line in lines)
 
 
 def test_registered_stream_queries_run(spark, sf0001):
@@ -116,19 +128,17 @@ def test_trade_signals_resume_after_stop(spark, sf001, tmp_path):
     bars.where(F.unix_seconds("datetime") <= cut).write.parquet(str(src / "p1"))
     stream = stream_files(spark, str(src / "*"), bars.schema)
     root, ckpt = str(tmp_path / "sig"), str(tmp_path / "sig_ckpt")
-    jobs.run_trade_signals(stream, "XAAA", "XAAB", root, ckpt)
+    _signals(stream, root, ckpt)
     bars.where(F.unix_seconds("datetime") > cut).write.parquet(str(src / "p2"))
-    resumed = jobs.run_trade_signals(stream, "XAAA", "XAAB", root, ckpt).collect()
+    resumed = _signals(stream, root, ckpt).collect()
     whole_src = tmp_path / "whole"
     bars.write.parquet(str(whole_src / "all"))
-    whole = jobs.run_trade_signals(stream_files(spark, str(whole_src / "*"), bars.schema), "XAAA", "XAAB",
-                                   str(tmp_path / "sig2"), str(tmp_path / "sig2_ckpt")).collect()
+    whole = _signals(stream_files(spark, str(whole_src / "*"), bars.schema),
+                     str(tmp_path / "sig2"), str(tmp_path / "sig2_ckpt")).collect()
     assert sorted(resumed) == sorted(whole)
     keys = [(r.day, r.symbol) for r in resumed]
     assert len(keys) == len(set(keys))
-    ticks = prices.daily_open_ticks(spark, sf001)
-    batch = jobs.trade_signals(jobs.aligned_averages(ticks, "XAAA", "XAAB", keep_sums=True), "XAAA", "XAAB")
-    assert sorted(tuple(r)[:4] for r in whole) == sorted(tuple(r) for r in batch.collect())
+    assert_same_rows(whole, duck_rows(streams.STREAM_TRADE_SIGNALS_SQL, sf001))
 
 
 def test_late_bars_never_replace_the_first_bar(spark, tmp_path):
@@ -153,3 +163,42 @@ def test_late_bars_never_replace_the_first_bar(spark, tmp_path):
     ticks = jobs.run_daily_ticks(stream, str(tmp_path / "t"), str(tmp_path / "t_ckpt"))
     got = {r.day.isoformat(): float(r.price) for r in ticks.collect()}
     assert got == {"2024-03-01": 10.0, "2024-04-01": 7.0, "2024-04-20": 20.0}
+
+
+def test_replayed_batch_leaves_log_unchanged(spark, tmp_path):
+    """Two pairs share an anchor; folding the same closed days in again changes nothing."""
+    follower = PairFollower(str(tmp_path / "out"), str(tmp_path / "ckpt"), [("A", "B"), ("A", "C")])
+    follower.steps.init(spark)
+    follower.log.init(spark)
+    # Made-up prices: A falls, then jumps above its mean; B mirrors it; C stays level.
+    closed = spark.range(60).selectExpr(
+        "date_add(date'2024-01-01', cast(id as int)) day",
+        "inline(array(struct('A' symbol, if(id < 50, 100 - id, 200L) price), struct('B' symbol, 100 + id price), struct('C' symbol, 50L price)))")
+    closed = closed.selectExpr("symbol", "day", "cast(price as decimal(18,4)) price")
+
+    def log():
+        return sorted(r.value for r in spark.read.text(str(tmp_path / "out" / "log")).collect())
+
+    follower.write(closed.where("day < '2024-02-10'"), 0)
+    follower.write(closed.where("day >= '2024-02-10'"), 1)
+    first = log()
+    # A's means are 69.5 and 73.25 on 20 February, 83.6 and 76.025 a day later; both pairs trade it.
+    assert first.count("(2024-02-21 buy 1000.00 shares A)") == 2
+    assert "(2024-01-11 buy 818.18 shares B)" in first
+    follower.write(closed.where("day >= '2024-02-10'"), 1)
+    assert log() == first
+
+
+def test_days_followed_one_by_one_or_at_once():
+    # Made-up prices: the other symbol misses every fifth day, the anchor every seventh.
+    ticks = [(day, is_anchor, 10_000 + (day * 7919) % 997 * (1 if is_anchor else 3))
+             for day in range(1, 120) for is_anchor in (True, False) if day % (7 if is_anchor else 5)]
+    whole, last = follow(None, ticks)
+    state, rows = None, []
+    for day in range(1, 120):
+        new, state = follow(state, [t for t in ticks if t[0] == day])
+        rows += new
+    assert rows == whole and state == last
+    assert len(state[2]) <= 40 and {row[7] for row in rows} == {None, "buy", "sell"}
+    assert follow(None, [(1, True, 5), (2, True, 5), (2, False, 5)])[0] == []  # no first price to scale by
+    assert follow(None, []) == ([], (None, None, [], [], [], None, None))
