@@ -1,11 +1,9 @@
 """Remove byte passages that an earlier document already holds, by sorting
-suffixes with hash comparisons.
+suffixes.
 
-Prefix hashes give the hash of any stretch of text at once, so the common
-extension of two suffixes is found by binary search, and a merge sort needs only
-a logarithmic number of hash look-ups per comparison.  Neighbours in suffix order
-whose common extension reaches the minimum length are repeats, once their bytes
-have been compared to rule out a hash collision.
+Suffixes are sorted by their bytes, a machine word at a time.  Most part from
+their neighbours early and are not looked at again.  Neighbours in suffix order
+that share the minimum length are repeats.
 
 Suffixes meet by seed.  Each stretch of the minimum length is known by the
 smallest hash of a shorter piece in it, which equal stretches share wherever they
@@ -21,13 +19,13 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from aurochs.llm.rolling import (BASE, BYTE_VALUES, INVERSE, inside, mix, powers, prefix_sums, rolling_hashes, utf8,
-                                 window_hashes)
+from aurochs.llm.rolling import BASE, BYTE_VALUES, INVERSE, mix, powers, prefix_sums, utf8, window_hashes
 from aurochs.llm.shared_keys import PACKED, answered, ask, in_groups, look_up, opened, ranges, short_keys
 
 SEED_SHARE = 0.4
-TURNS = 8  # a task takes its runs in turns, to hold less at once
-SLAB = 1 << 18
+TURNS = 64  # a task takes its runs in turns, to hold less at once
+SLAB = 1 << 16
+WORD = 8  # bytes compared at once
 LOW = np.uint64(20)  # bits for a place within a slab
 RUNS = "part int, grp int, runs binary, owners binary, bytes binary"
 
@@ -40,59 +38,49 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Stretches:
-    """Texts of the given sizes, end to end, with prefix hashes that begin anew with
-    each text."""
+    """Texts of the given sizes, end to end."""
 
     def __init__(self, data: np.ndarray, sizes: np.ndarray):
-        self.data = data
-        places, most = _spread(np.zeros(len(sizes), np.int64), sizes), int(sizes.max(initial=0))
-        self.sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(BASE, most)[places]))
-        self.scale = powers(INVERSE, most)[places]
+        self.data, self.starts = data, np.cumsum(sizes) - sizes
+        self._words = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(WORD, np.uint8)), WORD)
 
-    def hashes(self, starts: np.ndarray, lengths) -> np.ndarray:
-        """Hash of the ``lengths`` bytes from each start, within one text."""
-        return mix((self.sums[starts + lengths] - self.sums[starts]) * self.scale[starts])
+    def words(self, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The next ``WORD`` bytes from each place as a number that sorts like them.
+        Of the last word only the ``left`` bytes count."""
+        words = self._words[at].view(">u8").ravel().astype(np.uint64)
+        unused = (WORD - np.minimum(left, WORD)).astype(np.uint64) * np.uint64(8)
+        return words >> unused
 
 
-def common_extension(texts: Stretches, a: np.ndarray, b: np.ndarray, most) -> np.ndarray:
-    """How many bytes the suffixes at ``a`` and ``b`` share, up to ``most``."""
-    low, high = np.zeros(len(a), dtype=np.int64), np.zeros(len(a), dtype=np.int64) + most
-    while (low < high).any():
-        middle = (low + high + 1) // 2
-        same = texts.hashes(a, middle) == texts.hashes(b, middle)
-        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
+def rank_suffixes(texts: Stretches, starts: np.ndarray, classes: np.ndarray,
+                  most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of ``starts`` by class (already grouped) and then by the bytes that
+    follow, ``most`` of them, which is the same within a class; and whether each
+    suffix in that order differs from the one before it.
+
+    Suffixes are sorted by one word after the other.  Only those that share all words
+    so far with a neighbour are looked at again."""
+    order, new = np.arange(len(starts)), np.ones(len(starts), dtype=bool)
+    new[1:] = classes[1:] != classes[:-1]
+    slots, depth = order, 0
+    while True:
+        # Slots that are alone with their bytes are in place.
+        head = new[slots]
+        tied = ~head | np.append(~head[1:], False)
+        slots = slots[tied & (most[order[slots]] > depth)]
+        if not len(slots):
+            return order, new
+        group, mine = np.cumsum(new[slots]), order[slots]
+        words = texts.words(starts[mine] + depth, most[mine] - depth)
+        sort = np.lexsort((words, group))
+        words, order[slots] = words[sort], mine[sort]
+        new[slots[1:]] |= words[1:] != words[:-1]
+        depth += WORD
 
 
 def sort_suffixes(texts: Stretches, starts: np.ndarray, classes: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """Order of ``starts`` by class (already grouped) and then by the bytes that
-    follow, ``most`` of them, which is the same within a class: a stable merge sort
-    of all classes at once, in which every element finds its rank in the
-    neighbouring run by binary search."""
-    order, n = np.arange(len(starts)), len(starts)
-    first = np.flatnonzero(np.concatenate(([True], classes[1:] != classes[:-1]))) if n else order
-    sizes = np.diff(np.append(first, n))
-    begin, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
-    width = 1
-    while n and width < sizes.max():
-        slot = np.flatnonzero(end - begin > width)
-        own = begin[slot] + (slot - begin[slot]) // width * width
-        left = (own - begin[slot]) // width % 2 == 0
-        low = np.minimum(np.where(left, own + width, own - width), end[slot])
-        high = np.minimum(low + width, end[slot])
-        base = low.copy()
-        while (busy := np.flatnonzero(low < high)).size:
-            middle = (low[busy] + high[busy]) // 2
-            a, b, limit = starts[order[middle]], starts[order[slot[busy]]], most[slot[busy]]
-            common = common_extension(texts, a, b, limit)
-            tie, at = common == limit, np.minimum(common, limit - 1)
-            before = np.where(tie, ~left[busy], texts.data[a + at] < texts.data[b + at])
-            low[busy] = np.where(before, middle + 1, low[busy])
-            high[busy] = np.where(before, high[busy], middle)
-        merged = order.copy()
-        merged[np.where(left, slot, slot - width) + low - base] = order[slot]
-        order, width = merged, 2 * width
-    return order
+    """The order alone of :func:`rank_suffixes`."""
+    return rank_suffixes(texts, starts, classes, most)[0]
 
 
 def equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -109,14 +97,9 @@ def equal_stretches(texts: Stretches, starts: np.ndarray, classes: np.ndarray, s
     """A number for each stretch, equal for those with equal bytes.  Only stretches
     of one class are compared, which must have one size."""
     grouped = np.argsort(classes, kind="stable")
-    order = grouped[sort_suffixes(texts, starts[grouped], classes[grouped], sizes[grouped])]
-    a, b = order[:-1], order[1:]
-    new = np.ones(len(order), dtype=bool)
-    near = np.flatnonzero(classes[a] == classes[b])
-    near = near[common_extension(texts, starts[a[near]], starts[b[near]], sizes[a[near]]) == sizes[a[near]]]
-    new[near + 1] = ~equal_bytes(texts.data, starts[a[near]], starts[b[near]], sizes[a[near]])
+    order, new = rank_suffixes(texts, starts[grouped], classes[grouped], sizes[grouped])
     numbers = np.empty(len(order), dtype=np.int64)
-    numbers[order] = np.cumsum(new) - 1
+    numbers[grouped[order]] = np.cumsum(new) - 1
     return numbers
 
 
@@ -135,20 +118,24 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2]
     for first in range(0, len(data), SLAB):
         part = data[first:first + SLAB + length - 1]
-        at = inside(np.unique(np.clip(offsets - first, 0, len(part))), length)
-        if not len(at):
+        sums, n = prefix_sums(BYTE_VALUES[part]), len(part) - length + 1
+        if n <= 0:
             continue
-        sums = prefix_sums(BYTE_VALUES[part])
-        hashes = rolling_hashes(sums, size)
+        hashes = (sums[size:] - sums[:-size]) * powers(INVERSE, len(sums) - size)
         least, width, span = hashes >> LOW << LOW | np.arange(len(hashes), dtype=np.uint64), 1, length - size + 1
         while width < span:
             step = min(width, span - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
+        bounds = np.unique(np.clip(offsets - first, 0, len(part)))
+        new = np.append(True, least[1:] != least[:-1])
+        new[bounds[bounds < n]] = True
+        at = np.flatnonzero(new)
+        ends = bounds[np.searchsorted(bounds, at, side="right")] - length + 1
+        counts = np.minimum(np.append(at[1:], n), ends) - at
+        at, counts = at[counts > 0], counts[counts > 0]
         place = (least[at] & ((np.uint64(1) << LOW) - np.uint64(1))).astype(np.int64)
-        cuts = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 0) | (np.diff(at) != 1))))
-        counts = np.diff(np.append(cuts, len(at)))
-        at, place = at[cuts], place[cuts]
-        found.append((at + first, counts, place + first, hashes[place], window_hashes(sums, at, counts + length - 1)))
+        # Small hashes are chosen; mixed again, they spread over all tasks.
+        found.append((at + first, counts, place + first, mix(hashes[place]), window_hashes(sums, at, counts + length - 1)))
     return [np.concatenate(column) for column in zip(*found)]
 
 
@@ -162,8 +149,11 @@ def first_owners(data: np.ndarray, sizes: np.ndarray, places: np.ndarray, owners
     """For runs of text, end to end in ``data``, the smallest owner of each of their stretches of
     ``length`` bytes: how many owners are listed for each run, and all of them.  One
     stands for the whole run if every run with its seed reads the same."""
-    texts, starts = Stretches(data, sizes), np.cumsum(sizes) - sizes
-    seeds = texts.hashes(starts + places, max(1, int(length * SEED_SHARE)))
+    texts, seeds = Stretches(data, sizes), np.zeros(len(sizes), np.uint64)
+    starts = texts.starts
+    for at in range(max(1, int(length * SEED_SHARE))):
+        seeds = seeds * np.uint64(BASE) + BYTE_VALUES[data[starts + places + at]]
+    seeds = mix(seeds)
     runs = equal_stretches(texts, starts, mix(seeds + (places << 32 | sizes).astype(np.uint64)), sizes)
     owners = _smallest(runs, owners)
     order = np.argsort(seeds, kind="stable")
@@ -204,7 +194,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     alike.  Rows without an id are left out; other columns are ignored; an empty
     table gives an empty result."""
     groups, parts = in_groups(docs, doc_id, text)
-    parts *= 4
+    parts = max(64, parts // 4)  # every group sends a row to every part, so few large ones
 
     def send_seeds(table: pa.Table):
         keys = np.unique(short_keys(_runs(*utf8(opened(table)), length)[3], parts))
@@ -255,8 +245,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
         data = np.frombuffer(b"".join(map(unpacker.decompress, table["bytes"].to_pylist())), np.uint8)
         starts, listed, found = np.cumsum(sizes) - sizes, np.empty(len(sizes), np.int64), []
-        for turn in np.unique(turns):
-            mine = np.flatnonzero(turns == turn)
+        for mine in filter(len, np.split(np.argsort(turns, kind="stable"), np.cumsum(np.bincount(turns))[:-1])):
             listed[mine], first = first_owners(data[_spread(starts[mine], sizes[mine])], sizes[mine], places[mine],
                                                owners[mine], length)
             found.append((mine, first))

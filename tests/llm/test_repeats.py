@@ -7,7 +7,7 @@ import pytest
 from aurochs.llm import shared_keys
 from aurochs.llm.block_repeats import remove_repeated_words
 from aurochs.llm.jaccard_join import jaccard_components
-from aurochs.llm.suffix_repeats import Stretches, in_order, remove_repeated_bytes, sort_suffixes
+from aurochs.llm.suffix_repeats import Stretches, _runs, in_order, remove_repeated_bytes, sort_suffixes
 from tests.llm.rows import documents, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,6 +59,13 @@ def test_suffixes_sort_by_class_and_text():
     assert order.tolist() == sorted(range(500), key=lambda i: (classes[i], data[starts[i]:starts[i] + 60].tobytes()))
 
 
+def test_runs_spread_over_all_parts():
+    data = np.random.RandomState(6).randint(97, 123, 200_000).astype(np.uint8)
+    _, counts, _, seeds, _ = _runs(data, np.array([0, 120_000, 200_000]), 50)
+    assert counts.sum() == 200_000 - 2 * 49
+    assert np.bincount(shared_keys.ranges(seeds, 64).astype(int), minlength=64).max() < 2 * len(seeds) / 64
+
+
 def shingles(text: str | None, width: int) -> set:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
