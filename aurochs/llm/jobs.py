@@ -60,8 +60,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_mixed_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability and draw of each document for flatter shares of
-    sources, languages and topics."""
-    return mixing_probabilities(read_table(spark, data_dir, "documents"))
+    sources, languages and topics: each aims at the square root of its tokens."""
+    return mixing_probabilities(read_table(spark, data_dir, "documents"), flatten=0.5)
 
 
 def documents_as_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

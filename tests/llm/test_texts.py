@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from aurochs.llm.jobs import documents_mixed_to_targets
 from aurochs.llm.language_id import codewords, fit, identify_languages
 from aurochs.llm.order_minhash import compare_with_edits, fingerprints, likeness, signatures
 from aurochs.llm.personal_data import find_personal_data, mask_personal_data
@@ -145,6 +146,15 @@ def test_mixing_odd_rows(spark):
     assert mixing_probabilities(docs.limit(0)).collect() == []
 
 
+def test_documents_are_mixed_to_flatter_shares(spark, tmp_path):
+    rows = [(i, "word " * 50, "web", "de" if i % 10 == 0 else "en") for i in range(1000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = documents_mixed_to_targets(spark, str(tmp_path)).collect()
+    share = sum(r.tokens * r.rate for r in found if r.lang == "de") / sum(r.tokens for r in found)
+    assert share == pytest.approx(0.25)  # 1 to 3, the roots of 1 to 9
+    assert 200 < sum(r.copies for r in found if r.lang == "de") < 300
+
+
 def test_a_rare_document_does_not_thin_the_others(spark):
     rows = [(i, "word " * 50, "big" if i % 4 else "small", "en") for i in range(2000)]
     schema = "doc_id long, text string, source string, lang string"
